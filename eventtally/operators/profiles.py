@@ -123,10 +123,14 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
         ok = ok & r
     is_null = F.col(value).isNull() | (F.col("__text") == "null")
     status = F.when(is_null, F.lit("null")).when(F.coalesce(ok, F.lit(False)), F.lit("ok")).otherwise(F.lit("malformed"))
-    df = df.withColumn("status", status)
-    for name in PROFILE_COLUMNS:
-        df = df.withColumn(name, F.when(F.col("status") == "ok", columns[name]))
-    return df.drop("__text", "__keys", "__cap", "__low")
+    is_ok = status == "ok"
+    parsed = F.struct(status.alias("status"),
+                      *[F.when(is_ok, columns[n]).alias(n) for n in PROFILE_COLUMNS])
+    # The parsed fields come out of a one-element generator: a later filter
+    # on them (status, Id) cannot be pushed below a Generate, so it cannot be
+    # inlined into the scan and make every record parse its JSON twice.
+    keep = [c for c in records.columns]
+    return df.select(*keep, F.inline(F.array(parsed)))
 
 
 def load_profiles(raw: DataFrame) -> DataFrame:

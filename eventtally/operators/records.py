@@ -16,10 +16,14 @@ def distinct_records(df: DataFrame, *cols: str) -> DataFrame:
     """One row per distinct ``seq``, keeping ``seq`` and ``cols``.
 
     Columns are projected before deduplicating so only what the job needs is
-    read from storage and shuffled.
+    read from storage and shuffled.  Rows sharing a seq are identical copies,
+    so distinct projected rows are distinct records; ``distinct`` plans as a
+    hash aggregate on all kept columns (``dropDuplicates`` would carry the
+    other columns in ``first()`` buffers and fall back to a sort aggregate
+    for strings).
     """
     keep = ["seq"] + [c for c in cols if c != "seq"]
-    return df.select(*keep).dropDuplicates(["seq"])
+    return df.select(*keep).distinct()
 
 
 def counted_records(df: DataFrame, *cols: str, key: str = "key", value: str = "value") -> DataFrame:
