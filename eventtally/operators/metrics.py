@@ -102,10 +102,12 @@ def distinct_users_estimate(records: DataFrame, key: str = "key", user: str = "v
     With ``lg_config_k=12`` each sketch holds at most 4 KiB; the relative
     standard error is about 1.6 %, so 95 % of estimates fall within about
     3.2 %.  Small sets stay in the sketch's exact list mode, so counts up to a
-    hundred or so are exact.
+    hundred or so are exact.  The sketch skips empty strings, so every user
+    is prefixed before it is added; the empty user counts like any other.
     """
+    tagged = F.concat(F.lit("u:"), F.col(user))
     return records.groupBy(key).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(user, lg_config_k)).alias("users")
+        F.hll_sketch_estimate(F.hll_sketch_agg(tagged, lg_config_k)).alias("users")
     ).select(F.col(key).alias("key"), "users")
 
 
