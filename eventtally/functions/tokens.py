@@ -16,7 +16,7 @@ Both stay inside the JVM (``lower``, ``regexp_replace``, ``split``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One separator run: anything but an ASCII letter, digit or underscore.
@@ -31,15 +31,48 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def tokens_from_parts(lowered: Column | str, parts: Column | str) -> Column:
+    """Java's split result from a lower-cased line and its ``split(..., -1)``.
+
+    ``split`` with limit -1 keeps every empty piece; Java's split then drops
+    trailing empty strings.  With runs as separators the only empty pieces
+    are a leading one and a trailing one, so dropping the trailing one is
+    enough, except for a line of separators only (``["", ""]``), which yields
+    nothing.  An empty line is one empty token (Spark's split gives none).
+    No regex anchored at the end is used: on a long run of separators (a
+    Cyrillic line is one) ``find()`` would retry the run from every position.
+    """
+    low, arr = _col(lowered), _col(parts)
+    n = F.size(arr)
+    return (F.when(low.isNull(), F.lit(None).cast("array<string>"))
+            .when(low == "", F.array(F.lit("")))
+            .when(F.element_at(arr, -1) != F.lit(""), arr)
+            .when((n == 2) & (F.element_at(arr, 1) == F.lit("")), F.array().cast("array<string>"))
+            .otherwise(F.slice(arr, F.lit(1), n - 1)))
+
+
 def ascii_tokens(line: Column | str) -> Column:
-    """Tokens of a line under the original word count's rules; null for null."""
+    """Tokens of a line under the original word count's rules; null for null.
+
+    A single column expression; :func:`with_ascii_tokens` computes the same
+    with the split evaluated once per line, for large inputs.
+    """
     lowered = F.lower(_col(line))
-    # Trailing separators produce no tokens, so drop them before splitting.
-    stripped = F.regexp_replace(lowered, ASCII_SEPARATOR + r"\z", "")
-    return (F.when(lowered.isNull(), F.lit(None).cast("array<string>"))
-            .when(lowered == "", F.array(F.lit("")))
-            .when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, ASCII_SEPARATOR, -1)))
+    return tokens_from_parts(lowered, F.split(lowered, ASCII_SEPARATOR, -1))
+
+
+def with_ascii_tokens(df: DataFrame, line: str, out: str) -> DataFrame:
+    """Add column ``out`` with the tokens of ``line``, splitting each line once.
+
+    The lower-cased line and its pieces are separate projections; Catalyst
+    keeps them apart because they are used more than once, so neither
+    ``lower`` nor ``split`` runs again for each use.
+    """
+    low, parts = f"__{out}_lower", f"__{out}_parts"
+    return (df.withColumn(low, F.lower(F.col(line)))
+            .withColumn(parts, F.split(F.col(low), ASCII_SEPARATOR, -1))
+            .withColumn(out, tokens_from_parts(low, parts))
+            .drop(low, parts))
 
 
 def unicode_words(line: Column | str) -> Column:

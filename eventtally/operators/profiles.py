@@ -128,9 +128,11 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
                       *[F.when(is_ok, columns[n]).alias(n) for n in PROFILE_COLUMNS])
     # The parsed fields come out of a one-element generator: a later filter
     # on them (status, Id) cannot be pushed below a Generate, so it cannot be
-    # inlined into the scan and make every record parse its JSON twice.
+    # inlined into the scan and make every record parse its JSON twice.  The
+    # outer form keeps Spark from inferring a size filter on its input, which
+    # would be pushed down with the same effect.
     keep = [c for c in records.columns]
-    return df.select(*keep, F.inline(F.array(parsed)))
+    return df.select(*keep, F.inline_outer(F.array(parsed)))
 
 
 def load_profiles(raw: DataFrame) -> DataFrame:

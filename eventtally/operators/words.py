@@ -12,18 +12,33 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventtally.functions.tokens import DEFAULT_STOP_WORDS, ascii_tokens, unicode_words
+from eventtally.functions.tokens import DEFAULT_STOP_WORDS, unicode_words, with_ascii_tokens
 
 
-def _tokens(line, unicode: bool):
-    return unicode_words(line) if unicode else ascii_tokens(line)
+def _with_tokens(lines: DataFrame, value: str, unicode: bool) -> DataFrame:
+    if unicode:
+        return lines.withColumn("__tokens", unicode_words(F.col(value)))
+    return with_ascii_tokens(lines, value, "__tokens")
+
+
+def _explode_tokens(df: DataFrame, *keep: str, with_pos: bool = False) -> DataFrame:
+    """One row per token.
+
+    The outer generators are deliberate: for ``explode`` Spark infers a
+    ``size(tokens) > 0`` filter and pushes it into the scan, which inlines
+    the whole tokenizer there and tokenizes every line twice.  Lines without
+    tokens give one null row here, removed after the generator (a token is
+    never null).
+    """
+    gen = (F.posexplode_outer("__tokens").alias("pos", "token") if with_pos
+           else F.explode_outer("__tokens").alias("token"))
+    return df.select(*keep, gen).where(F.col("token").isNotNull())
 
 
 def line_tokens(lines: DataFrame, value: str = "value", unicode: bool = False) -> DataFrame:
     """``(seq, pos, token)``: every token of every line with its 0-based index."""
-    return lines.select(
-        "seq", F.posexplode(_tokens(F.col(value), unicode)).alias("pos", "token")
-    ).select("seq", F.col("pos").cast("int").alias("pos"), "token")
+    return _explode_tokens(_with_tokens(lines, value, unicode), "seq", with_pos=True).select(
+        "seq", F.col("pos").cast("int").alias("pos"), "token")
 
 
 def drop_stop_words(tokens: DataFrame, stop_words: Iterable[str] = DEFAULT_STOP_WORDS,
@@ -38,7 +53,7 @@ def drop_stop_words(tokens: DataFrame, stop_words: Iterable[str] = DEFAULT_STOP_
 def word_counts(lines: DataFrame, value: str = "value", unicode: bool = False,
                 stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> DataFrame:
     """``(word, count)``: occurrences of each token, stop words dropped."""
-    tokens = lines.select(F.explode(_tokens(F.col(value), unicode)).alias("token"))
+    tokens = _explode_tokens(_with_tokens(lines, value, unicode))
     return (drop_stop_words(tokens, stop_words)
             .groupBy("token").agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("token").alias("word"), "count"))
