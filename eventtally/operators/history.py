@@ -35,27 +35,37 @@ ROWS_PER_BUCKET = 1 << 22
 
 
 def seq_splits(df: DataFrame, seq: str = "seq", rows_per_bucket: int = ROWS_PER_BUCKET,
-               min_buckets: int | None = None) -> list[float]:
+               min_buckets: int | None = None, probes: int = 1024) -> list[float]:
     """Bucket boundaries over ``seq`` at approximate quantiles.
 
-    Runs two small jobs: a row count and Spark's distributed quantile sketch
-    of the ``seq`` column; only the boundaries (one per bucket) reach the
+    ``df`` only needs a ``seq`` column; passing the raw scan (before
+    deduplication) avoids a shuffle, and replayed copies barely move the
+    quantiles.  One aggregation computes the row count and ``probes``
+    quantiles with Spark's distributed sketch; only those numbers reach the
     driver.  The number of buckets is the larger of ``min_buckets`` (default:
     the session's shuffle partitions, for parallelism) and
-    ``rows / rows_per_bucket``; the sketch's rank error is a quarter of a
-    bucket, so no bucket exceeds about 1.5 times its share.
+    ``rows / rows_per_bucket``.  When that exceeds ``probes``, a second pass
+    computes exactly as many quantiles.  The sketch's rank error is a quarter
+    of a bucket, so no bucket exceeds about 1.5 times its share.
     """
     spark = df.sparkSession
     if min_buckets is None:
         min_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.count()
+    s = F.col(seq).cast("double")
+    probe_probs = [i / probes for i in range(1, probes)]
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.percentile_approx(s, probe_probs, 4 * probes).alias("q")).first()
+    rows, qs = row["n"], row["q"] or []
     n = max(min_buckets, -(-rows // rows_per_bucket))
     n = min(n, max(rows, 1))
     if n <= 1:
         return [-math.inf, math.inf]
-    probs = [i / n for i in range(1, n)]
-    qs = df.select(F.col(seq).cast("double").alias("__s")).approxQuantile("__s", probs, 1.0 / (4 * n))
-    inner = sorted({q for q in qs if q is not None and math.isfinite(q)})
+    if n <= probes:
+        picked = [qs[round(i * probes / n) - 1] for i in range(1, n)]
+    else:
+        probs = [i / n for i in range(1, n)]
+        picked = df.select(s.alias("__s")).approxQuantile("__s", probs, 1.0 / (4 * n))
+    inner = sorted({float(q) for q in picked if q is not None and math.isfinite(q)})
     return [-math.inf] + inner + [math.inf]
 
 

@@ -59,7 +59,8 @@ def record_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     and producer retries are kept.  Returns the written table.
     """
     out = _out(spark, out_dir, "record_ingest") + "/command_records"
-    clean = _topic(spark, tables_dir, COMMANDS).dropDuplicates(["seq"])
+    # Rows sharing a seq are identical copies, so distinct rows are records.
+    clean = _topic(spark, tables_dir, COMMANDS).distinct()
     write_table(clean, out)
     return spark.read.schema(RECORD_SCHEMA).parquet(out)
 
@@ -122,9 +123,8 @@ def event_amount_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A command's share at the moment each of its records arrives."""
-    recs = _commands(spark, tables_dir)
-    splits = history.seq_splits(recs)
-    return history.running_share(recs, splits)
+    splits = history.seq_splits(_topic(spark, tables_dir, COMMANDS))
+    return history.running_share(_commands(spark, tables_dir), splits)
 
 
 def share_as_published(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def keyed_average_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each kind's exact running mean as of every valid amount record."""
     valid = metrics.parse_amounts(_amount_records(spark, tables_dir)).where(F.col("valid"))
-    splits = history.seq_splits(valid)
+    splits = history.seq_splits(_topic(spark, tables_dir, AMOUNTS))
     return history.running_average(valid.select("seq", "key", "amount"), splits).select(
         "seq", "key", "amount", "running_sum", "running_count", "running_mean")
 
@@ -202,7 +202,7 @@ def user_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each activity's count as of every record."""
     recs = _activities(spark, tables_dir).select("seq", "key")
-    splits = history.seq_splits(recs)
+    splits = history.seq_splits(_topic(spark, tables_dir, ACTIVITIES))
     return history.running_count(recs, splits).select("seq", "key", "running_count")
 
 
