@@ -35,7 +35,7 @@ ROWS_PER_BUCKET = 1 << 22
 
 
 def seq_splits(df: DataFrame, seq: str = "seq", rows_per_bucket: int = ROWS_PER_BUCKET,
-               min_buckets: int | None = None, probes: int = 1024) -> list[float]:
+               min_buckets: int | None = None, probes: int = 128) -> list[float]:
     """Bucket boundaries over ``seq`` at approximate quantiles.
 
     ``df`` only needs a ``seq`` column; passing the raw scan (before
