@@ -66,3 +66,30 @@ def write_lines_by_metric(lines: DataFrame, root: str) -> str:
     (lines.select("metric", "line").write.mode("overwrite")
      .option("lineSep", "\n").partitionBy("metric").text(root))
     return root
+
+
+def compact_changelog_table(spark: SparkSession, changelog: str, keys: list[str], out: str) -> str:
+    """Write the current table of a batch-partitioned changelog.
+
+    A maintenance job for long-running streams: readers of the compacted
+    table see one row per key without merging every batch folder.
+    """
+    write_table(read_changelog(spark, changelog, keys), out)
+    return out
+
+
+def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str,
+                key: str = "key", value: str = "value", options: dict | None = None) -> None:
+    """Publish ``(key, value)`` rows as UTF-8 text records to a Kafka topic.
+
+    For use on a batch (inside ``foreachBatch`` for a stream).  Kafka's sink
+    delivers at least once, so consumers keep the latest value per key.
+    Needs Spark's Kafka connector on the class path.
+    """
+    writer = (df.select(F.col(key).cast("string").alias("key"), F.col(value).cast("string").alias("value"))
+              .write.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("topic", topic))
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save()

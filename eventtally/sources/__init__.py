@@ -10,6 +10,7 @@ from eventtally.sources.topics import (
     read_table,
     read_topic,
     read_topic_stream,
+    read_topics,
     table_path,
 )
 from eventtally.sources.snapshots import read_snapshot_export
@@ -25,5 +26,6 @@ __all__ = [
     "read_table",
     "read_topic",
     "read_topic_stream",
+    "read_topics",
     "table_path",
 ]

@@ -58,26 +58,45 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, path: str,
-               schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+               schema: T.StructType = RECORD_SCHEMA, fmt: str = "parquet") -> DataFrame:
     """Read a stored topic dump with a declared schema (no inference).
 
-    The declared schema is enforced by the Parquet reader: a file whose column
+    ``fmt`` is ``parquet`` or ``json`` (one JSON record per line).  The
+    declared schema is enforced by the reader: a Parquet file whose column
     types do not match fails, and missing nullable columns read as null.
     """
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
+def read_topics(spark: SparkSession, paths: dict[str, str],
+                schema: T.StructType = RECORD_SCHEMA, fmt: str = "parquet") -> DataFrame:
+    """Several topic dumps as one table, each record tagged with its topic.
+
+    The union keeps every column as stored (values stay text, so counters
+    above 2^53 are not widened to doubles).
+    """
+    parts = [read_topic(spark, path, schema, fmt).withColumn("topic", F.lit(topic))
+             for topic, path in paths.items()]
+    if not parts:
+        raise ValueError("no topics given")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def read_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                       schema: T.StructType = RECORD_SCHEMA,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """A topic dump folder as a stream: each new Parquet file is new records.
+                      max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """A topic dump folder as a stream: each new file is new records.
 
-    ``file_glob`` selects the files of one topic when several share a folder.
+    ``file_glob`` selects the files of one topic when several share a folder;
+    ``fmt`` is ``parquet`` or ``json``.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.format(fmt).load(folder)
 
 
 def _kafka_records(df: DataFrame, seq: Column | None) -> DataFrame:

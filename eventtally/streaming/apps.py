@@ -52,11 +52,29 @@ from eventtally.sources.topics import (
 
 # --- building blocks ---------------------------------------------------------
 
-def stream_records(stream: DataFrame, *cols: str) -> DataFrame:
-    """Streamed records with non-null key and value, each seq once ever."""
-    kept = stream.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+def dedupe_stream(stream: DataFrame, cols: list[str], replay_horizon: str | None = None) -> DataFrame:
+    """Each seq once, across all batches and restarts.
+
+    By default every seq seen stays in the state store, which is exact
+    whatever the arrival order.  With ``replay_horizon`` (for example
+    ``"7 days"``) the state is bounded: a watermark on ``recv_at`` expires
+    seqs older than the horizon, and a row arriving with a ``recv_at`` behind
+    the watermark is dropped as late.  A replayed copy carries its original
+    ``recv_at``, so dropping it is right; a genuine record is only lost if the
+    broker's arrival times run backwards by more than the horizon.
+    """
     keep = ["seq"] + [c for c in cols if c != "seq"]
-    return kept.select(*keep).dropDuplicates(["seq"])
+    if replay_horizon is None:
+        return stream.select(*keep).dropDuplicates(["seq"])
+    timed = stream.select(*keep, *([] if "recv_at" in keep else ["recv_at"]))
+    deduped = timed.withWatermark("recv_at", replay_horizon).dropDuplicatesWithinWatermark(["seq"])
+    return deduped.select(*keep)
+
+
+def stream_records(stream: DataFrame, *cols: str, replay_horizon: str | None = None) -> DataFrame:
+    """Streamed records with non-null key and value, each seq once."""
+    kept = stream.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    return dedupe_stream(kept, list(cols), replay_horizon)
 
 
 def publish(df: DataFrame, name: str, checkpoint: str, changelog: str, mode: str,
@@ -107,8 +125,8 @@ def _mean(agg: DataFrame) -> DataFrame:
         "key", "sum", "count", "mean")
 
 
-def _amount_streams(stream: DataFrame):
-    recs = stream_records(stream, "key", "value")
+def _amount_streams(stream: DataFrame, replay_horizon: str | None = None):
+    recs = stream_records(stream, "key", "value", replay_horizon=replay_horizon)
     parsed = metrics.parse_amounts(recs)
     valid = parsed.where(F.col("valid"))
     invalid = parsed.where(~F.col("valid")).select("seq", "key", "value")
@@ -118,30 +136,33 @@ def _amount_streams(stream: DataFrame):
 
 # --- the applications --------------------------------------------------------
 
-def start_command_shares(stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+def start_command_shares(stream: DataFrame, out: str, trigger: dict | None = None,
+                         replay_horizon: str | None = None) -> StreamingQuery:
     """Command shares over the true total, republished for every key each batch."""
-    counts = metrics.key_counts(stream_records(stream, "key"))
+    counts = metrics.key_counts(stream_records(stream, "key", replay_horizon=replay_horizon))
     return publish(counts, None, f"{out}/checkpoint", f"{out}/changelog", "complete",
                    shares_of_counts, trigger, reuse=True)
 
 
-def start_keyed_averages(stream: DataFrame, out: str, trigger: dict | None = None) -> list[StreamingQuery]:
+def start_keyed_averages(stream: DataFrame, out: str, trigger: dict | None = None,
+                         replay_horizon: str | None = None) -> list[StreamingQuery]:
     """Keyed averages of valid amounts; invalid ones go to a quarantine."""
-    sums, invalid = _amount_streams(stream)
+    sums, invalid = _amount_streams(stream, replay_horizon)
     return [publish(sums, None, f"{out}/checkpoint", f"{out}/changelog", "update", _mean, trigger),
             quarantine(invalid, None, f"{out}/quarantine_checkpoint", f"{out}/quarantine", trigger)]
 
 
-def start_activity_counts(stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
+def start_activity_counts(stream: DataFrame, out: str, trigger: dict | None = None,
+                          replay_horizon: str | None = None) -> StreamingQuery:
     """Activity counters; changed keys are republished each batch."""
-    counts = metrics.key_counts(stream_records(stream, "key"))
+    counts = metrics.key_counts(stream_records(stream, "key", replay_horizon=replay_horizon))
     return publish(counts, None, f"{out}/checkpoint", f"{out}/changelog", "update", None, trigger)
 
 
 def start_word_counts(stream: DataFrame, out: str, stop_words=DEFAULT_STOP_WORDS,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, replay_horizon: str | None = None) -> StreamingQuery:
     """The word-count application; changed words are republished each batch."""
-    lines = stream.where(F.col("value").isNotNull()).select("seq", "value").dropDuplicates(["seq"])
+    lines = dedupe_stream(stream.where(F.col("value").isNotNull()), ["value"], replay_horizon)
     counts = words.word_counts(lines, stop_words=stop_words)
     return publish(counts, None, f"{out}/checkpoint", f"{out}/changelog", "update", None, trigger)
 

@@ -98,3 +98,16 @@ def test_snapshot_stream_keeps_largest_seq(spark, scratch_dir):
     got = {(r["topic"], r["key"]): (r["value"], r["seq"])
            for r in read_changelog(spark, out + "/changelog", ["topic", "key"]).collect()}
     assert got == {("counters-output", "k"): ("5", 10), ("average-output", "k"): ("2.5", 12)}
+
+
+def test_bounded_replay_state(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "counts")
+    _write_batch(src, "b0.parquet", [(1, "a", "x"), (2, "a", "x"), (3, "b", "x")])
+    _write_batch(src, "b1.parquet", [(2, "a", "x"), (4, "b", "x")])
+
+    def stream():
+        return read_topic_stream(spark, src, "*.parquet", RECORD_SCHEMA, max_files_per_trigger=1)
+
+    _run(apps.start_activity_counts(stream(), out, replay_horizon="1 hour"))
+    got = {r["key"]: r["count"] for r in read_changelog(spark, out + "/changelog", ["key"]).collect()}
+    assert got == {"a": 2, "b": 2}
