@@ -103,7 +103,9 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
     def has(name):
         return F.array_contains(F.col("__keys"), F.lit(name))
 
-    readable = [F.col("__keys").isNotNull(),
+    # One JSON object and nothing after it: the readers stop at the end of
+    # the first object, so trailing text is checked here.
+    readable = [F.col("__keys").isNotNull(), F.col("__text").endswith("}"),
                 F.col(f"__cap.{_CORRUPT}").isNull(), F.col(f"__low.{_CORRUPT}").isNull()]
     columns = {}
     for (cap, kind), low in zip(SCALAR_FIELDS, _LOW_NAMES):

@@ -1,11 +1,15 @@
 """Profile loading, export round trip, latest profile and trial refresh."""
 
 import json
+import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventtally.operators import profiles
-from eventtally.sources.topics import PROFILE_SCHEMA
+from eventtally.sources.topics import PROFILE_SCHEMA, read_topic
+from tests.helpers import data_dir
 from tests.records import BASE
 
 # Made-up profile snapshots for the test, including malformed ones.
@@ -29,8 +33,9 @@ VALUES = [
     (16, "u1", '{"Id":"u1","ChatId":5000000000,"Menu":"shop"}'),
     (16, "u1", '{"Id":"u1","ChatId":5000000000,"Menu":"shop"}'),
     (17, "u16", '{"ID":"caps","chatid":1}'),
+    (18, "u17", '{"Id":"u17"} trailing'),
 ]
-MALFORMED = {7, 8, 9, 11, 12, 13, 14}
+MALFORMED = {7, 8, 9, 11, 12, 13, 14, 18}
 
 
 def _raw(spark, values=VALUES):
@@ -89,3 +94,83 @@ def test_latest_trials_products_and_refresh(spark):
     assert refreshed["u3"] == {"VR": 2, "Квест": 1}
     assert refreshed["u1"] == {"VR": 4}
     assert refreshed["u2"] == {}
+
+
+# --- the loader against a plain-Python reading of the same rules ------------
+
+FIELDS = [("Id", "string"), ("ChatId", "bigint"), ("Menu", "string"), ("AdminFlag", "int"),
+          ("AmountOfMoney", "int"), ("TrialsDict", "map"), ("ProductsPurchaced", "map")]
+_DIGITS = re.compile(r"\A[+-]?[0-9]+\Z")
+
+
+def _as_int(v, lo, hi):
+    if isinstance(v, bool):
+        raise ValueError
+    if isinstance(v, int):
+        n = v
+    elif isinstance(v, str) and _DIGITS.match(v) and not v.endswith("\n"):
+        n = int(v)
+    else:
+        raise ValueError
+    if not lo <= n <= hi:
+        raise ValueError
+    return n
+
+
+def _convert(v, kind):
+    if v is None:
+        return None
+    if kind == "string":
+        if isinstance(v, (dict, list)):
+            raise ValueError
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        return v if isinstance(v, str) else json.dumps(v)
+    if kind == "bigint":
+        return _as_int(v, -2**63, 2**63 - 1)
+    if kind == "int":
+        return _as_int(v, -2**31, 2**31 - 1)
+    if not isinstance(v, dict):
+        raise ValueError
+    return {k: (None if x is None else _as_int(x, -2**31, 2**31 - 1)) for k, x in v.items()}
+
+
+def brute_parse(value):
+    if value is None:
+        return ("null", None)
+    text = value.strip(" \t\n\r")
+    if text == "null":
+        return ("null", None)
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return ("malformed", None)
+    if not isinstance(obj, dict):
+        return ("malformed", None)
+    out = {}
+    try:
+        for name, kind in FIELDS:
+            low = name[0].lower() + name[1:]
+            cap_v = _convert(obj.get(name), kind) if name in obj else None
+            low_v = _convert(obj.get(low), kind) if low in obj else None
+            v = cap_v if name in obj else (low_v if low in obj else None)
+            if name in profiles.ZERO_DEFAULT and v is None:
+                v = 0
+            out[name] = v
+    except (ValueError, TypeError):
+        return ("malformed", None)
+    return ("ok", out)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_loader_matches_plain_python_rules(spark, scale):
+    raw = read_topic(spark, os.path.join(data_dir(scale), "profile_records.parquet"), PROFILE_SCHEMA)
+    recs = raw.select("seq", "key", "value").distinct()
+    expected = {r["seq"]: brute_parse(r["value"]) for r in recs.collect()}
+    got = {}
+    for r in profiles.parse_profiles(recs).collect():
+        d = r.asDict()
+        fields = None if d["status"] != "ok" else {
+            n: (dict(d[n]) if isinstance(d[n], dict) else d[n]) for n, _ in FIELDS}
+        got[d["seq"]] = (d["status"], fields)
+    assert got == expected
