@@ -280,3 +280,11 @@ SELECT 'counters-output', key, CAST(running_count AS VARCHAR), seq FROM ({RUNNIN
 RECORD_INGEST_SQL = """
 SELECT DISTINCT seq, key, value, sent_at, recv_at FROM command_log
 """
+
+METRIC_CHANGELOGS_STREAM_SQL = f"""
+SELECT 'command-percent-output' AS topic, key, {java_double_sql('pct')} AS value FROM ({COMMAND_SHARE_SQL})
+UNION ALL
+SELECT 'average-output', key, {java_double_sql('mean')} FROM ({KEYED_AVERAGE_SQL})
+UNION ALL
+SELECT 'counters-output', key, CAST(count AS VARCHAR) FROM ({ACTIVITY_COUNTS_SQL})
+"""

@@ -5,10 +5,13 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from eventtally.sinks.writers import latest_batch, read_changelog, write_changelog_batch
 from eventtally.sources.topics import CHANGELOG_SCHEMA, RECORD_SCHEMA, read_topic_stream
+from eventtally.plans import jobs, reference_sql
 from eventtally.streaming import apps
+from tests.helpers import assert_same_rows, data_dir
 
 BASE = dt.datetime(2026, 9, 1)
 RECORD_ARROW = pa.schema([("seq", pa.int64()), ("key", pa.string()), ("value", pa.string()),
@@ -111,3 +114,29 @@ def test_bounded_replay_state(spark, scratch_dir):
     _run(apps.start_activity_counts(stream(), out, replay_horizon="1 hour"))
     got = {r["key"]: r["count"] for r in read_changelog(spark, out + "/changelog", ["key"]).collect()}
     assert got == {"a": 2, "b": 2}
+
+
+# --- the streaming applications over the sample tables equal the batch jobs ---
+
+@pytest.mark.parametrize("app,query", [
+    (apps.command_share_stream, reference_sql.COMMAND_SHARE_SQL),
+    (apps.keyed_average_stream, reference_sql.KEYED_AVERAGE_SQL),
+    (apps.activity_counts_stream, reference_sql.ACTIVITY_COUNTS_SQL),
+    (apps.word_count_stream, reference_sql.WORD_COUNT_SQL),
+    (apps.metrics_snapshot_stream, reference_sql.METRICS_SNAPSHOT_SQL),
+    (apps.metric_changelogs_stream, reference_sql.METRIC_CHANGELOGS_STREAM_SQL),
+])
+def test_stream_equals_reference_sql(spark, app, query):
+    tables = data_dir("odd")
+    assert_same_rows(app(spark, tables), tables, query)
+
+
+def test_profile_stream_equals_batch_latest(spark):
+    tables = data_dir("odd")
+    stream = apps.profile_upsert_stream(spark, tables)
+    batch = jobs.profile_latest(spark, tables)
+
+    def norm(df):
+        return sorted(repr(sorted(r.asDict().items())) for r in df.collect())
+
+    assert norm(stream) == norm(batch.select(*stream.columns))
