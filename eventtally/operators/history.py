@@ -160,8 +160,49 @@ def running_share(records: DataFrame, splits: list[float], key: str = "key",
         (F.col("key_count").cast("double") / F.col("position").cast("double") * F.lit(100.0)).alias("share"))
 
 
+def positions_of(records: DataFrame, probes: DataFrame, splits: list[float], seq: str = "seq",
+                 out: str = "position") -> DataFrame:
+    """For each probe row, the number of records with a seq at most its ``seq``.
+
+    Probe rows are put into the same seq buckets as the records and sorted
+    after any record with an equal seq; a running count of records inside
+    each bucket plus the bucket's offset gives each probe's position.  Only
+    ``seq`` of the records is shuffled, and no window holds more than one
+    bucket of rows (probes are at most one per record of the bucket).
+    """
+    recs = with_bucket(records.select(seq), splits, seq)
+    sizes = recs.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    offsets = _offsets(sizes.withColumn("__all", F.lit(0)), ["__all"], ["n"]).drop("__all")
+    probe_cols = [c for c in probes.columns if c != seq]
+    marked = (recs.select(seq, "bucket", F.lit(0).alias("__probe"),
+                          *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_cols])
+              .unionByName(with_bucket(probes, splits, seq).select(
+                  seq, "bucket", F.lit(1).alias("__probe"), *probe_cols)))
+    w = Window.partitionBy("bucket").orderBy(seq, "__probe").rowsBetween(_PRECEDING, 0)
+    counted = marked.withColumn("__before", F.sum(1 - F.col("__probe")).over(w))
+    return (counted.where(F.col("__probe") == 1)
+            .join(F.broadcast(offsets), "bucket")
+            .withColumn(out, (F.col("n_before") + F.col("__before")).cast("long"))
+            .select(seq, *probe_cols, out))
+
+
 def share_at_last_record(shares: DataFrame, key: str = "key", seq: str = "seq") -> DataFrame:
     """``(key, share, last_seq)``: the running share at each key's last record."""
     return shares.groupBy(key).agg(
         F.max_by("share", seq).alias("share"), F.max(seq).alias("last_seq")
     ).select(F.col(key).alias("key"), "share", "last_seq")
+
+
+def share_as_published(records: DataFrame, splits: list[float], key: str = "key",
+                       seq: str = "seq") -> DataFrame:
+    """``(key, share, last_seq)`` without computing every record's share.
+
+    A key's share at its last record is its total count divided by the
+    position of that record; positions come from :func:`positions_of`.
+    """
+    per_key = records.groupBy(key).agg(F.count(F.lit(1)).alias("__count"), F.max(seq).alias(seq))
+    placed = positions_of(records, per_key, splits, seq)
+    return placed.select(
+        F.col(key).alias("key"),
+        (F.col("__count").cast("double") / F.col("position").cast("double") * F.lit(100.0)).alias("share"),
+        F.col(seq).alias("last_seq"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,7 +130,8 @@ def running_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def share_as_published(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each command's share at its last record: what the changelog leaves behind."""
-    return history.share_at_last_record(running_share(spark, tables_dir))
+    splits = history.seq_splits(_topic(spark, tables_dir, COMMANDS))
+    return history.share_as_published(_commands(spark, tables_dir), splits)
 
 
 # --- amounts ---------------------------------------------------------------
@@ -343,9 +345,17 @@ def _profiles_raw(spark, tables_dir):
 def profile_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load JSON profiles into a typed table; malformed records go to a quarantine table."""
     out = _out(spark, out_dir, "profile_load")
-    raw = _profiles_raw(spark, tables_dir)
-    write_table(profiles.profile_quarantine(raw), out + "/quarantine")
-    write_table(profiles.load_profiles(raw), out + "/profiles")
+    # Both tables come from one parse: the parsed records are kept (memory,
+    # spilling to disk) for the two writes and released before returning.
+    parsed = profiles.parse_profiles(distinct_records(_profiles_raw(spark, tables_dir), "key", "value"))
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(parsed.where(F.col("status") == "malformed").select("seq", "key", "value"),
+                    out + "/quarantine")
+        write_table(parsed.where(F.col("status") != "malformed").select("seq", "key", *profiles.PROFILE_COLUMNS),
+                    out + "/profiles")
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(out + "/profiles")
 
 

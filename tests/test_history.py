@@ -79,3 +79,12 @@ def test_share_at_last_record_is_stale(spark):
     assert [r["share"] for r in shares.orderBy("seq").collect()] == [100.0, 100.0, 33.33333333333333]
     last = {r["key"]: (r["share"], r["last_seq"]) for r in history.share_at_last_record(shares).collect()}
     assert last == {"a": (100.0, 2), "b": (33.33333333333333, 3)}
+
+
+def test_share_as_published_equals_last_running_share(spark):
+    df, _ = _data(spark, n=400, seed=21)
+    recs = counted_records(df, "key", "value").select("seq", "key")
+    splits = history.seq_splits(recs, rows_per_bucket=23, min_buckets=2)
+    via_running = history.share_at_last_record(history.running_share(recs, splits))
+    direct = history.share_as_published(recs, splits)
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, via_running.select("key", "share", "last_seq").collect()))
