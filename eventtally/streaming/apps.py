@@ -137,13 +137,32 @@ def _amount_streams(stream: DataFrame, replay_horizon: str | None = None):
 # --- the applications --------------------------------------------------------
 
 def start_command_shares(stream: DataFrame, out: str, trigger: dict | None = None,
-                         replay_horizon: str | None = None) -> StreamingQuery:
-    """Command shares over the true total, republished for every key each batch."""
+                         replay_horizon: str | None = None, publish_mode: str = "shares") -> StreamingQuery:
+    """Command shares over the true total.
+
+    ``publish_mode="shares"`` republishes every key's share after each batch
+    (complete mode): each record changes the total, so every share changes.
+    With very many keys that rewrites the whole key set per batch;
+    ``publish_mode="counts"`` publishes only the changed counts (update mode)
+    and :func:`read_command_shares` derives every key's share of the true
+    total when the table is read.
+    """
     counts = metrics.key_counts(stream_records(stream, "key", replay_horizon=replay_horizon))
+    if publish_mode == "counts":
+        return publish(counts, None, f"{out}/checkpoint", f"{out}/counts", "update", None, trigger)
+    if publish_mode != "shares":
+        raise ValueError("publish_mode must be 'shares' or 'counts'")
     return publish(counts, None, f"{out}/checkpoint", f"{out}/changelog", "complete",
                    shares_of_counts, trigger, reuse=True)
 
 
+def read_command_shares(spark: SparkSession, out: str, publish_mode: str = "shares") -> DataFrame:
+    """Current ``(key, count, pct)`` of a share stream started with ``publish_mode``."""
+    if publish_mode == "counts":
+        return shares_of_counts(read_changelog(spark, f"{out}/counts", ["key"]).select("key", "count"))
+    return latest_batch(spark, f"{out}/changelog").select("key", "count", "pct")
+
+
 def start_keyed_averages(stream: DataFrame, out: str, trigger: dict | None = None,
                          replay_horizon: str | None = None) -> list[StreamingQuery]:
     """Keyed averages of valid amounts; invalid ones go to a quarantine."""

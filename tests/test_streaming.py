@@ -140,3 +140,20 @@ def test_profile_stream_equals_batch_latest(spark):
         return sorted(repr(sorted(r.asDict().items())) for r in df.collect())
 
     assert norm(stream) == norm(batch.select(*stream.columns))
+
+
+def test_share_stream_publishing_counts_only(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "shares")
+    _write_batch(src, "b0.parquet", [(1, "a", "x"), (2, "a", "x"), (3, "b", "x")])
+    _write_batch(src, "b1.parquet", [(5, "b", "x"), (2, "a", "x")])
+
+    def run():
+        stream = read_topic_stream(spark, src, "*.parquet", RECORD_SCHEMA, max_files_per_trigger=1)
+        _run(apps.start_command_shares(stream, out, publish_mode="counts"))
+
+    run()
+    run()
+    log = spark.read.parquet(out + "/counts")
+    assert {(r["batch"], r["key"], r["count"]) for r in log.collect()} == {(0, "a", 2), (0, "b", 1), (1, "b", 2)}
+    got = {r["key"]: (r["count"], r["pct"]) for r in apps.read_command_shares(spark, out, "counts").collect()}
+    assert got == {"a": (2, 50.0), "b": (2, 50.0)}
