@@ -15,7 +15,9 @@ from eventtally.functions.tokens import (
     DEFAULT_STOP_WORDS,
     UNICODE_WORD,
     ascii_tokens,
+    tokens_from_parts,
     unicode_words,
+    with_ascii_tokens,
 )
 
 __all__ = [
@@ -33,5 +35,7 @@ __all__ = [
     "long_string",
     "strict_long",
     "strict_long_or_fail",
+    "tokens_from_parts",
     "unicode_words",
+    "with_ascii_tokens",
 ]
