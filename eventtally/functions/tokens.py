@@ -2,7 +2,7 @@
 
 Two tokenizers:
 
-* :func:`ascii_tokens` keeps the original word count's rules: lower-case the
+* :func:`ascii_tokens` follows Java's ``Pattern.split`` word count: lower-case the
   line by the full Unicode mapping, then split on runs of characters other
   than ASCII letters, digits and underscore.  A leading separator yields an
   empty first token, trailing separators yield none, an empty line yields one
@@ -52,7 +52,7 @@ def tokens_from_parts(lowered: Column | str, parts: Column | str) -> Column:
 
 
 def ascii_tokens(line: Column | str) -> Column:
-    """Tokens of a line under the original word count's rules; null for null.
+    """Tokens of a line as Java's ``Pattern.split`` gives them; null for null.
 
     A single column expression; :func:`with_ascii_tokens` computes the same
     with the split evaluated once per line, for large inputs.

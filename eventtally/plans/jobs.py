@@ -215,7 +215,7 @@ def _lines(spark, tables_dir):
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word occurrences in the chat lines, tokenized as the original, without 'the'."""
+    """Word occurrences in the chat lines, split the way Java's Pattern.split does, without 'the'."""
     return words.word_counts(_lines(spark, tables_dir))
 
 
@@ -246,7 +246,7 @@ def line_tokens_unicode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original word count over the shared document texts, one line per document."""
+    """The ASCII word count over the shared document texts, one line per document."""
     docs = read_table(spark, tables_dir, "documents").select(F.col("text").alias("value"))
     return words.word_counts(docs)
 

@@ -53,7 +53,7 @@ def _counted(table: str, cols: str = "seq, key, value") -> str:
     return f"(SELECT DISTINCT {cols} FROM {table} WHERE key IS NOT NULL AND value IS NOT NULL)"
 
 
-# Tokens of the original word count: lower-case, strip trailing separators,
+# Tokens of the ASCII word count: lower-case, strip trailing separators,
 # then an empty line is one empty token and a line of separators none.
 def _ascii_tokens(v: str) -> str:
     low = _lower(v)

@@ -1,4 +1,4 @@
-"""Tokenizers and word counts on lines with the edge cases of the original."""
+"""Tokenizers and word counts on lines with the edge cases of Java's split."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from eventtally.functions.tokens import ascii_tokens, unicode_words
 from eventtally.operators import words
 from tests.records import records
 
-# (line, tokens of the original word count, Unicode words)
+# (line, tokens of the ASCII word count, Unicode words)
 CASES = [
     ("The cat, the HAT.", ["the", "cat", "the", "hat"], ["the", "cat", "the", "hat"]),
     (" hi", ["", "hi"], ["hi"]),
