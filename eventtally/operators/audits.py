@@ -56,3 +56,21 @@ def key_variants(raw: DataFrame, source: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("variants"), F.sum("records").alias("records"))
             .where(F.col("variants") >= 2)
             .select(F.lit(source).alias("source"), "folded", "variants", "records"))
+
+
+def send_delays(raw: DataFrame, source: str, late_after_seconds: int = 60) -> DataFrame:
+    """``(source, records, no_send_time, future, late, max_delay_seconds)``.
+
+    Per topic, over distinct records: how many have no send time, a send time
+    after the broker's arrival time (clock skew), or one more than
+    ``late_after_seconds`` before it, and the largest delay in whole seconds.
+    """
+    recs = distinct_records(raw, "sent_at", "recv_at")
+    delay = F.unix_micros(F.col("recv_at")) - F.unix_micros(F.col("sent_at"))
+    return recs.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("sent_at").isNull()).alias("no_send_time"),
+        F.count_if(delay < 0).alias("future"),
+        F.count_if(delay > late_after_seconds * 1_000_000).alias("late"),
+        F.floor(F.max(delay) / 1_000_000).cast("long").alias("max_delay_seconds"),
+    ).select(F.lit(source).alias("source"), "records", "no_send_time", "future", "late", "max_delay_seconds")

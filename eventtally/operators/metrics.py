@@ -115,3 +115,19 @@ def user_activity_counts(records: DataFrame, key: str = "key", user: str = "valu
     """``(user, activity, count)``: records per user and activity."""
     return records.groupBy(user, key).agg(F.count(F.lit(1)).alias("count")).select(
         F.col(user).alias("user"), F.col(key).alias("activity"), "count")
+
+
+def daily_shares(records: DataFrame, key: str = "key", ts: str = "recv_at") -> DataFrame:
+    """``(day, key, count, pct)``: each key's share of its UTC day's records.
+
+    Counts are aggregated per ``(day, key)`` partially before the shuffle;
+    the day totals are aggregated from those counts (one row per day) and
+    joined back on the day, so a busy day or key never gathers raw records
+    in one task.
+    """
+    per = records.groupBy(F.to_date(F.col(ts)).alias("day"), F.col(key).alias("key")).agg(
+        F.count(F.lit(1)).alias("count"))
+    totals = per.groupBy("day").agg(F.sum("count").alias("__total"))
+    return (per.join(totals, "day")
+            .withColumn("pct", F.col("count").cast("double") / F.col("__total").cast("double") * F.lit(100.0))
+            .select("day", "key", "count", "pct"))

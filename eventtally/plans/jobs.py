@@ -83,6 +83,15 @@ def null_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def send_delay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per input topic, records with no send time, sent "in the future", or sent late."""
+    parts = [audits.send_delays(_topic(spark, tables_dir, t), t) for t in (COMMANDS, AMOUNTS, ACTIVITIES, LINES)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # --- command shares --------------------------------------------------------
 
 def _commands(spark, tables_dir):
@@ -94,6 +103,12 @@ def command_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.command_share(_commands(spark, tables_dir))
 
 
+def command_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each command's share of the counted records of its UTC arrival day."""
+    recs = counted_records(_topic(spark, tables_dir, COMMANDS), "key", "recv_at")
+    return metrics.daily_shares(recs)
+
+
 def command_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The total of counted command records and the number of distinct commands."""
     return metrics.command_total(_commands(spark, tables_dir))

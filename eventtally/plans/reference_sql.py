@@ -288,3 +288,18 @@ SELECT 'average-output', key, {java_double_sql('mean')} FROM ({KEYED_AVERAGE_SQL
 UNION ALL
 SELECT 'counters-output', key, CAST(count AS VARCHAR) FROM ({ACTIVITY_COUNTS_SQL})
 """
+
+COMMAND_SHARE_BY_DAY_SQL = f"""
+SELECT CAST(recv_at AS DATE) AS day, key, count(*) AS count,
+       count(*)::DOUBLE / (sum(count(*)) OVER (PARTITION BY CAST(recv_at AS DATE)))::DOUBLE * 100 AS pct
+FROM {_counted('command_log', 'seq, key, value, recv_at')} GROUP BY CAST(recv_at AS DATE), key
+"""
+
+SEND_DELAY_AUDIT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS source, count(*) AS records,
+       count(*) FILTER (WHERE sent_at IS NULL) AS no_send_time,
+       count(*) FILTER (WHERE epoch_us(recv_at) - epoch_us(sent_at) < 0) AS future,
+       count(*) FILTER (WHERE epoch_us(recv_at) - epoch_us(sent_at) > 60000000) AS late,
+       CAST(floor(max(epoch_us(recv_at) - epoch_us(sent_at)) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM (SELECT DISTINCT seq, sent_at, recv_at FROM {t})"""
+    for t in ("command_log", "amount_log", "activity_log", "chat_lines"))

@@ -40,6 +40,8 @@ CASES = [
     ("published_report", jobs.published_report, sql.PUBLISHED_REPORT_SQL),
     ("metric_changelog_records", jobs.metric_changelog_records, sql.METRIC_CHANGELOG_RECORDS_SQL),
     ("record_ingest", jobs.record_ingest, sql.RECORD_INGEST_SQL),
+    ("command_share_by_day", jobs.command_share_by_day, sql.COMMAND_SHARE_BY_DAY_SQL),
+    ("send_delay_audit", jobs.send_delay_audit, sql.SEND_DELAY_AUDIT_SQL),
 ]
 
 
