@@ -11,12 +11,19 @@ records, so its cost follows the key vocabulary rather than the data volume.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The UDF below is shipped to Python workers by value (this small module's
+# code travels with the task), so workers need no copy of the package on
+# their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def fold_text(text: str | None) -> str | None:
     """NFC-normalize, strip outer white space, lower-case (full mapping)."""
