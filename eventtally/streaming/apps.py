@@ -52,6 +52,29 @@ from eventtally.sources.topics import (
 
 # --- building blocks ---------------------------------------------------------
 
+class state_partitions:
+    """Start queries with a given number of state (shuffle) partitions.
+
+    A stateful query fixes its partition count in its checkpoint at the
+    first start; the session setting is restored once the queries started.
+    ``None`` keeps the session's setting.
+    """
+
+    def __init__(self, spark: SparkSession, partitions: int | None):
+        self.spark, self.partitions, self.saved = spark, partitions, None
+
+    def __enter__(self):
+        if self.partitions:
+            self.saved = self.spark.conf.get("spark.sql.shuffle.partitions")
+            self.spark.conf.set("spark.sql.shuffle.partitions", str(self.partitions))
+        return self
+
+    def __exit__(self, *exc):
+        if self.saved is not None:
+            self.spark.conf.set("spark.sql.shuffle.partitions", self.saved)
+        return False
+
+
 def dedupe_stream(stream: DataFrame, cols: list[str], replay_horizon: str | None = None) -> DataFrame:
     """Each seq once, across all batches and restarts.
 
@@ -242,9 +265,18 @@ def read_metric_changelogs(spark: SparkSession, out: str) -> DataFrame:
 
 # --- runs over a folder of tables ----------------------------------------------
 
-def _run(starter: Callable[[], StreamingQuery | list[StreamingQuery]], runs: int = 2) -> None:
+def _run(spark: SparkSession, starter: Callable[[], StreamingQuery | list[StreamingQuery]],
+         runs: int = 2) -> None:
+    """Start, run to the end of the input, stop; ``runs`` times from one checkpoint.
+
+    State partitions for a run over stored tables are the session's shuffle
+    partitions, capped at the cores the cluster has.  A query copies the
+    session settings when it starts, so restoring them afterwards is safe.
+    """
+    parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     for _ in range(runs):
-        started = starter()
+        with state_partitions(spark, parts):
+            started = starter()
         for q in started if isinstance(started, list) else [started]:
             q.awaitTermination()
             if q.exception() is not None:
@@ -263,35 +295,35 @@ def _prepared(spark: SparkSession, name: str) -> str:
 def command_share_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Command shares kept current over the command topic, resuming after a stop."""
     out = _prepared(spark, "command_share_stream")
-    _run(lambda: start_command_shares(_table_stream(spark, tables_dir, "command_log"), out))
+    _run(spark, lambda: start_command_shares(_table_stream(spark, tables_dir, "command_log"), out))
     return latest_batch(spark, f"{out}/changelog").select("key", "count", "pct")
 
 
 def keyed_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed averages kept current over the amount topic; invalid amounts quarantined."""
     out = _prepared(spark, "keyed_average_stream")
-    _run(lambda: start_keyed_averages(_table_stream(spark, tables_dir, "amount_log"), out))
+    _run(spark, lambda: start_keyed_averages(_table_stream(spark, tables_dir, "amount_log"), out))
     return read_changelog(spark, f"{out}/changelog", ["key"]).select("key", "sum", "count", "mean")
 
 
 def activity_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity counters kept current over the activity topic, resuming after a stop."""
     out = _prepared(spark, "activity_counts_stream")
-    _run(lambda: start_activity_counts(_table_stream(spark, tables_dir, "activity_log"), out))
+    _run(spark, lambda: start_activity_counts(_table_stream(spark, tables_dir, "activity_log"), out))
     return read_changelog(spark, f"{out}/changelog", ["key"]).select("key", "count")
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts kept current over the line topic, resuming after a stop."""
     out = _prepared(spark, "word_count_stream")
-    _run(lambda: start_word_counts(_table_stream(spark, tables_dir, "chat_lines"), out))
+    _run(spark, lambda: start_word_counts(_table_stream(spark, tables_dir, "chat_lines"), out))
     return read_changelog(spark, f"{out}/changelog", ["word"]).select("word", "count")
 
 
 def metrics_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest value per metric and key kept current from the changelog stream."""
     out = _prepared(spark, "metrics_snapshot_stream")
-    _run(lambda: start_metrics_snapshot(
+    _run(spark, lambda: start_metrics_snapshot(
         _table_stream(spark, tables_dir, "metric_updates", CHANGELOG_SCHEMA), out))
     return read_changelog(spark, f"{out}/changelog", ["topic", "key"]).select("topic", "key", "value", "seq")
 
@@ -299,7 +331,7 @@ def metrics_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profiles kept current from the profile topic, upserted by Id."""
     out = _prepared(spark, "profile_upsert_stream")
-    _run(lambda: start_profile_upserts(
+    _run(spark, lambda: start_profile_upserts(
         _table_stream(spark, tables_dir, "profile_records", PROFILE_SCHEMA), out))
     return read_changelog(spark, f"{out}/changelog", ["Id"]).select(
         "seq", "Id", *profiles.PROFILE_COLUMNS[1:])
@@ -308,7 +340,7 @@ def profile_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metric_changelogs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shares, averages and counters computed side by side, each as a changelog."""
     out = _prepared(spark, "metric_changelogs_stream")
-    _run(lambda: start_metric_changelogs(
+    _run(spark, lambda: start_metric_changelogs(
         _table_stream(spark, tables_dir, "command_log"),
         _table_stream(spark, tables_dir, "amount_log"),
         _table_stream(spark, tables_dir, "activity_log"), out))
