@@ -100,9 +100,9 @@ def stream_records(stream: DataFrame, *cols: str, replay_horizon: str | None = N
     return dedupe_stream(kept, list(cols), replay_horizon)
 
 
-def publish(df: DataFrame, name: str, checkpoint: str, changelog: str, mode: str,
+def publish(df: DataFrame, checkpoint: str, changelog: str, mode: str,
             to_records: Callable[[DataFrame], DataFrame] | None = None,
-            trigger: dict | None = None, reuse: bool = False) -> StreamingQuery:
+            trigger: dict | None = None, reuse: bool = False, name: str | None = None) -> StreamingQuery:
     """Start a query publishing each micro-batch into a changelog folder.
 
     ``reuse`` caches the batch when ``to_records`` reads it more than once
@@ -127,8 +127,8 @@ def publish(df: DataFrame, name: str, checkpoint: str, changelog: str, mode: str
     return writer.start()
 
 
-def quarantine(df: DataFrame, name: str, checkpoint: str, path: str,
-               trigger: dict | None = None) -> StreamingQuery:
+def quarantine(df: DataFrame, checkpoint: str, path: str,
+               trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Append rejected records to a Parquet quarantine (exactly once)."""
     writer = (df.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", path))
@@ -172,10 +172,10 @@ def start_command_shares(stream: DataFrame, out: str, trigger: dict | None = Non
     """
     counts = metrics.key_counts(stream_records(stream, "key", replay_horizon=replay_horizon))
     if publish_mode == "counts":
-        return publish(counts, None, f"{out}/checkpoint", f"{out}/counts", "update", None, trigger)
+        return publish(counts, f"{out}/checkpoint", f"{out}/counts", "update", None, trigger)
     if publish_mode != "shares":
         raise ValueError("publish_mode must be 'shares' or 'counts'")
-    return publish(counts, None, f"{out}/checkpoint", f"{out}/changelog", "complete",
+    return publish(counts, f"{out}/checkpoint", f"{out}/changelog", "complete",
                    shares_of_counts, trigger, reuse=True)
 
 
@@ -190,15 +190,15 @@ def start_keyed_averages(stream: DataFrame, out: str, trigger: dict | None = Non
                          replay_horizon: str | None = None) -> list[StreamingQuery]:
     """Keyed averages of valid amounts; invalid ones go to a quarantine."""
     sums, invalid = _amount_streams(stream, replay_horizon)
-    return [publish(sums, None, f"{out}/checkpoint", f"{out}/changelog", "update", _mean, trigger),
-            quarantine(invalid, None, f"{out}/quarantine_checkpoint", f"{out}/quarantine", trigger)]
+    return [publish(sums, f"{out}/checkpoint", f"{out}/changelog", "update", _mean, trigger),
+            quarantine(invalid, f"{out}/quarantine_checkpoint", f"{out}/quarantine", trigger)]
 
 
 def start_activity_counts(stream: DataFrame, out: str, trigger: dict | None = None,
                           replay_horizon: str | None = None) -> StreamingQuery:
     """Activity counters; changed keys are republished each batch."""
     counts = metrics.key_counts(stream_records(stream, "key", replay_horizon=replay_horizon))
-    return publish(counts, None, f"{out}/checkpoint", f"{out}/changelog", "update", None, trigger)
+    return publish(counts, f"{out}/checkpoint", f"{out}/changelog", "update", None, trigger)
 
 
 def start_word_counts(stream: DataFrame, out: str, stop_words=DEFAULT_STOP_WORDS,
@@ -206,7 +206,7 @@ def start_word_counts(stream: DataFrame, out: str, stop_words=DEFAULT_STOP_WORDS
     """The word-count application; changed words are republished each batch."""
     lines = dedupe_stream(stream.where(F.col("value").isNotNull()), ["value"], replay_horizon)
     counts = words.word_counts(lines, stop_words=stop_words)
-    return publish(counts, None, f"{out}/checkpoint", f"{out}/changelog", "update", None, trigger)
+    return publish(counts, f"{out}/checkpoint", f"{out}/changelog", "update", None, trigger)
 
 
 def start_metrics_snapshot(stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
@@ -219,7 +219,7 @@ def start_metrics_snapshot(stream: DataFrame, out: str, trigger: dict | None = N
     kept = stream.where(F.col("topic").isin(list(METRIC_TOPICS)))
     latest = kept.groupBy("topic", "key").agg(F.max_by(F.struct("value", "seq"), "seq").alias("l")).select(
         "topic", "key", F.col("l.value").alias("value"), F.col("l.seq").alias("seq"))
-    return publish(latest, None, f"{out}/checkpoint", f"{out}/changelog", "update", None, trigger)
+    return publish(latest, f"{out}/checkpoint", f"{out}/changelog", "update", None, trigger)
 
 
 def start_profile_upserts(stream: DataFrame, out: str, trigger: dict | None = None) -> list[StreamingQuery]:
@@ -230,26 +230,26 @@ def start_profile_upserts(stream: DataFrame, out: str, trigger: dict | None = No
     cols = list(profiles.PROFILE_COLUMNS[1:])
     latest = good.groupBy("Id").agg(F.max_by(F.struct("seq", *cols), "seq").alias("p")).select(
         F.col("p.seq").alias("seq"), "Id", *[F.col(f"p.{c}").alias(c) for c in cols])
-    return [publish(latest, None, f"{out}/checkpoint", f"{out}/changelog", "update", None, trigger),
-            quarantine(bad, None, f"{out}/quarantine_checkpoint", f"{out}/quarantine", trigger)]
+    return [publish(latest, f"{out}/checkpoint", f"{out}/changelog", "update", None, trigger),
+            quarantine(bad, f"{out}/quarantine_checkpoint", f"{out}/quarantine", trigger)]
 
 
 def start_metric_changelogs(commands: DataFrame, amounts: DataFrame, activities: DataFrame, out: str,
                             trigger: dict | None = None) -> list[StreamingQuery]:
     """The metrics application: three changelogs side by side, as text values."""
     counts = metrics.key_counts(stream_records(commands, "key"))
-    share_q = publish(counts, None, f"{out}/{SHARE_TOPIC}/checkpoint", f"{out}/{SHARE_TOPIC}/changelog",
+    share_q = publish(counts, f"{out}/{SHARE_TOPIC}/checkpoint", f"{out}/{SHARE_TOPIC}/changelog",
                       "complete",
                       lambda b: shares_of_counts(b).select("key", java_double_string("pct").alias("value")),
                       trigger, reuse=True)
     sums, invalid = _amount_streams(amounts)
-    avg_q = publish(sums, None, f"{out}/{AVERAGE_TOPIC}/checkpoint", f"{out}/{AVERAGE_TOPIC}/changelog",
+    avg_q = publish(sums, f"{out}/{AVERAGE_TOPIC}/checkpoint", f"{out}/{AVERAGE_TOPIC}/changelog",
                     "update", lambda b: _mean(b).select("key", java_double_string("mean").alias("value")),
                     trigger)
-    bad_q = quarantine(invalid, None, f"{out}/{AVERAGE_TOPIC}/quarantine_checkpoint",
+    bad_q = quarantine(invalid, f"{out}/{AVERAGE_TOPIC}/quarantine_checkpoint",
                        f"{out}/{AVERAGE_TOPIC}/quarantine", trigger)
     act = metrics.key_counts(stream_records(activities, "key"))
-    cnt_q = publish(act, None, f"{out}/{COUNTER_TOPIC}/checkpoint", f"{out}/{COUNTER_TOPIC}/changelog",
+    cnt_q = publish(act, f"{out}/{COUNTER_TOPIC}/checkpoint", f"{out}/{COUNTER_TOPIC}/changelog",
                     "update", lambda b: b.select("key", long_string("count").alias("value")), trigger)
     return [share_q, avg_q, bad_q, cnt_q]
 
