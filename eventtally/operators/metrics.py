@@ -21,15 +21,14 @@ def key_counts(records: DataFrame, key: str = "key") -> DataFrame:
 def with_share(counts: DataFrame, count: str = "count", pct: str = "pct") -> DataFrame:
     """Add each row's percentage share of the sum of ``count``.
 
-    The total is a one-row aggregate of the counts, broadcast to every
-    partition (its size is one row whatever the data), so no window over all
-    keys and no single-task step is needed.  The share divides first and then
-    multiplies by 100, in doubles, without rounding.
+    The total is a scalar subquery over the counts: Spark computes it once
+    (reusing the counts' shuffle) and hands the single value to every task,
+    so there is no join, no window over all keys and no single-task step.
+    The share divides first and then multiplies by 100, in doubles, without
+    rounding.
     """
-    total = counts.agg(F.sum(count).alias("__total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .withColumn(pct, F.col(count).cast("double") / F.col("__total").cast("double") * F.lit(100.0))
-            .drop("__total"))
+    total = counts.agg(F.sum(count)).scalar()
+    return counts.withColumn(pct, F.col(count).cast("double") / total.cast("double") * F.lit(100.0))
 
 
 def command_share(records: DataFrame, key: str = "key") -> DataFrame:

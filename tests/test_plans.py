@@ -25,7 +25,8 @@ def test_filters_reach_the_scan_and_columns_are_pruned(spark):
     plan = _plan(jobs.command_share(spark, data_dir("sf0.01")))
     assert "PushedFilters: [IsNotNull(key), IsNotNull(value)]" in plan
     assert "ReadSchema: struct<seq:bigint,key:string,value:string>" in plan
-    assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
+    # The total is a scalar subquery: no join attaches it to the keys.
+    assert "Subquery" in plan and "Join" not in plan
 
 
 def test_word_count_reads_only_lines(spark):
