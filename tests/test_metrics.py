@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventtally.functions.numbers import java_double_string
 from eventtally.operators import metrics
 from eventtally.operators.records import counted_records
+from eventtally.plans import jobs
 from tests.records import records, rows_with_seq
 
 # Occurrences of the 52 commands of a published share report: command NN
@@ -113,3 +114,16 @@ def test_distinct_users_exact_and_estimate(spark):
     assert exact == {"a": 150, "b": 2}
     assert approx["b"] == 2
     assert abs(approx["a"] - 150) <= 0.05 * 150
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_estimated_users_are_close_to_exact_on_the_tables(spark, scale):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    exact = {r["key"]: r["users"] for r in jobs.activity_distinct_users(spark, tables).collect()}
+    approx = {r["key"]: r["users"] for r in jobs.activity_distinct_users_approx(spark, tables).collect()}
+    assert set(approx) == set(exact)
+    for key, n in exact.items():
+        if n <= 100:
+            assert approx[key] == n
+        else:
+            assert abs(approx[key] - n) <= 0.05 * n

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventtally.operators import profiles
+from eventtally.plans import jobs
 from eventtally.sources.topics import PROFILE_SCHEMA, read_topic
 from tests.helpers import data_dir
 from tests.records import BASE
@@ -174,3 +175,42 @@ def test_loader_matches_plain_python_rules(spark, scale):
             n: (dict(d[n]) if isinstance(d[n], dict) else d[n]) for n, _ in FIELDS}
         got[d["seq"]] = (d["status"], fields)
     assert got == expected
+
+
+def _brute_latest(spark, tables):
+    raw = read_topic(spark, os.path.join(tables, "profile_records.parquet"), PROFILE_SCHEMA)
+    latest = {}
+    for r in raw.select("seq", "value").distinct().collect():
+        status, prof = brute_parse(r["value"])
+        if status != "ok" or prof["Id"] is None:
+            continue
+        if prof["Id"] not in latest or r["seq"] > latest[prof["Id"]][0]:
+            latest[prof["Id"]] = (r["seq"], prof)
+    return latest
+
+
+def test_latest_trials_products_refresh_match_brute_force(spark):
+    tables = data_dir("odd")
+    expected = _brute_latest(spark, tables)
+    got = {r["Id"]: (r["seq"], {n: (dict(r[n]) if isinstance(r[n], dict) else r[n]) for n, _ in FIELDS})
+           for r in jobs.profile_latest(spark, tables).collect()}
+    assert got == expected
+
+    trials = {(r["Id"], r["activity"]): r["trials"] for r in jobs.profile_trials(spark, tables).collect()}
+    assert trials == {(i, a): t for i, (_, p) in expected.items() for a, t in (p["TrialsDict"] or {}).items()}
+
+    products = {}
+    for _, p in expected.values():
+        for name, units in (p["ProductsPurchaced"] or {}).items():
+            users, total = products.get(name, (0, None))
+            products[name] = (users + 1, total if units is None else (total or 0) + units)
+    assert {r["product"]: (r["users"], r["units"]) for r in jobs.profile_products(spark, tables).collect()} == products
+
+    activity = read_topic(spark, os.path.join(tables, "activity_log.parquet"))
+    counts = {}
+    for r in activity.select("seq", "key", "value").distinct().collect():
+        if r["key"] is not None and r["value"] is not None:
+            counts.setdefault(r["value"], {}).setdefault(r["key"], 0)
+            counts[r["value"]][r["key"]] += 1
+    refreshed = {r["Id"]: dict(r["TrialsDict"]) for r in jobs.profile_trials_refresh(spark, tables).collect()}
+    assert refreshed == {i: counts.get(str(p["ChatId"]), {}) for i, (_, p) in expected.items()}
