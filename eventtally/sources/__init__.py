@@ -5,6 +5,7 @@ from eventtally.sources.topics import (
     METRIC_TOPICS,
     PROFILE_SCHEMA,
     RECORD_SCHEMA,
+    kafka_records,
     kafka_topic,
     kafka_topic_stream,
     read_table,
@@ -20,6 +21,7 @@ __all__ = [
     "METRIC_TOPICS",
     "PROFILE_SCHEMA",
     "RECORD_SCHEMA",
+    "kafka_records",
     "kafka_topic",
     "kafka_topic_stream",
     "read_snapshot_export",

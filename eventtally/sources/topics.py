@@ -99,7 +99,12 @@ def read_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parq
     return reader.format(fmt).load(folder)
 
 
-def _kafka_records(df: DataFrame, seq: Column | None) -> DataFrame:
+def kafka_records(df: DataFrame, seq: Column | None = None) -> DataFrame:
+    """Kafka source rows as records ``(seq, topic, key, value, recv_at)``.
+
+    Keys and values arrive as bytes and are decoded as UTF-8 text; the
+    broker timestamp is the arrival time.  ``seq`` defaults to the offset.
+    """
     seq_col = seq if seq is not None else F.col("offset")
     return df.select(
         seq_col.cast("long").alias("seq"),
@@ -126,7 +131,7 @@ def kafka_topic(spark: SparkSession, bootstrap_servers: str, topics: str | list[
               .option("subscribe", names))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return _kafka_records(reader.load(), seq)
+    return kafka_records(reader.load(), seq)
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str,
@@ -139,4 +144,4 @@ def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str,
               .option("subscribe", names))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return _kafka_records(reader.load(), seq)
+    return kafka_records(reader.load(), seq)

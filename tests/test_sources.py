@@ -39,3 +39,23 @@ def test_compacted_changelog_keeps_newest_batch(spark, scratch_dir):
     write_changelog_batch(spark.createDataFrame([("a", 3)], "key string, count long"), log, 1)
     compact_changelog_table(spark, log, ["key"], out)
     assert {(r["key"], r["count"]) for r in spark.read.parquet(out).collect()} == {("a", 3), ("b", 1)}
+
+
+def test_kafka_shaped_rows_feed_the_share_job(spark):
+    import datetime as dt
+
+    from eventtally.operators import metrics
+    from eventtally.operators.records import counted_records
+    from eventtally.sources import kafka_records
+
+    ts = dt.datetime(2026, 9, 1)
+    rows = [(b"help", b"1", "command-counter-input", 0, 10, ts),
+            (b"help", b"2", "command-counter-input", 0, 11, ts),
+            ("Фото".encode(), b"3", "command-counter-input", 0, 12, ts),
+            (None, b"4", "command-counter-input", 0, 13, ts)]
+    kafka = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    recs = kafka_records(kafka)
+    assert recs.columns == ["seq", "topic", "key", "value", "recv_at"]
+    got = {r["key"]: r["count"] for r in metrics.command_share(counted_records(recs, "key")).collect()}
+    assert got == {"help": 2, "Фото": 1}
