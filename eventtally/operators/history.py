@@ -95,6 +95,19 @@ def _offsets(groups: DataFrame, part: list[str], cols: list[str]) -> DataFrame:
     return out.drop(*cols)
 
 
+def _bucket_offsets(groups: DataFrame, count: str = "n") -> DataFrame:
+    """``(bucket, b_before)``: records in earlier buckets, from per-group counts."""
+    sizes = groups.groupBy("bucket").agg(F.sum(count).alias("__size"))
+    w = Window.orderBy("bucket").rowsBetween(_PRECEDING, -1)
+    return sizes.select("bucket", F.coalesce(F.sum("__size").over(w), F.lit(0)).cast("long").alias("b_before"))
+
+
+# Offsets are attached with left joins: every bucket of the records has an
+# offset row, so nothing is lost, and unlike an inner join a left join adds no
+# inferred null filters to the record side.  The record subtree then stays
+# identical in every branch, and Spark reuses its scan and shuffle.
+
+
 def running_count(records: DataFrame, splits: list[float], key: str = "key", seq: str = "seq",
                   out: str = "running_count") -> DataFrame:
     """Add the number of records of the same key with a seq at most this one."""
@@ -102,7 +115,7 @@ def running_count(records: DataFrame, splits: list[float], key: str = "key", seq
     groups = r.groupBy(key, "bucket").agg(F.count(F.lit(1)).alias("n"))
     offsets = _offsets(groups, [key], ["n"])
     inner = Window.partitionBy(key, "bucket").orderBy(seq)
-    return (r.join(offsets, [key, "bucket"])
+    return (r.join(offsets, [key, "bucket"], "left")
             .withColumn(out, F.col("n_before") + F.row_number().over(inner))
             .drop("bucket", "n_before"))
 
@@ -115,7 +128,7 @@ def running_average(amounts: DataFrame, splits: list[float], key: str = "key", s
         F.count(F.lit(1)).alias("n"), exact_sum(amount, "amounts").alias("s"))
     offsets = _offsets(groups, [key], ["n", "s"])
     inner = Window.partitionBy(key, "bucket").orderBy(seq).rowsBetween(_PRECEDING, 0)
-    return (r.join(offsets, [key, "bucket"])
+    return (r.join(offsets, [key, "bucket"], "left")
             .withColumn("running_sum", F.col("s_before") + F.sum(amount).over(inner))
             .withColumn("running_count", F.col("n_before") + F.count(F.lit(1)).over(inner))
             .withColumn("running_mean",
@@ -124,20 +137,18 @@ def running_average(amounts: DataFrame, splits: list[float], key: str = "key", s
 
 
 def global_position(records: DataFrame, splits: list[float], seq: str = "seq",
-                    out: str = "position", bucketed: bool = False) -> DataFrame:
+                    out: str = "position") -> DataFrame:
     """Add each record's 1-based position among all records in seq order.
 
     The bucket offsets table has exactly one row per bucket, a size fixed by
     ``splits`` rather than by the data, so it is broadcast.
     """
-    r = records if bucketed else with_bucket(records, splits, seq)
-    sizes = r.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-    offsets = _offsets(sizes.withColumn("__all", F.lit(0)), ["__all"], ["n"]).drop("__all")
+    r = with_bucket(records, splits, seq)
+    offsets = _bucket_offsets(r.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")))
     inner = Window.partitionBy("bucket").orderBy(seq)
-    out_df = (r.join(F.broadcast(offsets), "bucket")
-              .withColumn(out, F.col("n_before") + F.row_number().over(inner))
-              .drop("n_before"))
-    return out_df if bucketed else out_df.drop("bucket")
+    return (r.join(F.broadcast(offsets), "bucket", "left")
+            .withColumn(out, F.col("b_before") + F.row_number().over(inner))
+            .drop("bucket", "b_before"))
 
 
 def running_share(records: DataFrame, splits: list[float], key: str = "key",
@@ -145,16 +156,22 @@ def running_share(records: DataFrame, splits: list[float], key: str = "key",
     """``(seq, key, key_count, position, share)`` for every record.
 
     ``share`` is the key's records so far divided by all records so far,
-    times 100: the value the share changelog publishes at that record.
+    times 100: the value the share changelog publishes at that record.  Both
+    offset tables come from one aggregate of the records per
+    ``(key, bucket)``; the position window (per bucket) runs first, so the
+    per-``(key, bucket)`` window needs no second shuffle of the records when
+    the key offsets are broadcast.
     """
     r = with_bucket(records.select(seq, key), splits, seq)
     groups = r.groupBy(key, "bucket").agg(F.count(F.lit(1)).alias("n"))
-    offsets = _offsets(groups, [key], ["n"])
-    inner = Window.partitionBy(key, "bucket").orderBy(seq)
-    counted = (r.join(offsets, [key, "bucket"])
-               .withColumn("key_count", F.col("n_before") + F.row_number().over(inner))
-               .drop("n_before"))
-    placed = global_position(counted, splits, seq, bucketed=True).drop("bucket")
+    key_offsets = _offsets(groups, [key], ["n"])
+    bucket_offsets = _bucket_offsets(groups)
+    by_bucket = Window.partitionBy("bucket").orderBy(seq)
+    by_key = Window.partitionBy(key, "bucket").orderBy(seq)
+    placed = (r.join(F.broadcast(bucket_offsets), "bucket", "left")
+              .join(key_offsets, [key, "bucket"], "left")
+              .withColumn("position", F.col("b_before") + F.row_number().over(by_bucket))
+              .withColumn("key_count", F.col("n_before") + F.row_number().over(by_key)))
     return placed.select(
         seq, key, "key_count", "position",
         (F.col("key_count").cast("double") / F.col("position").cast("double") * F.lit(100.0)).alias("share"))
@@ -171,8 +188,7 @@ def positions_of(records: DataFrame, probes: DataFrame, splits: list[float], seq
     bucket of rows (probes are at most one per record of the bucket).
     """
     recs = with_bucket(records.select(seq), splits, seq)
-    sizes = recs.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-    offsets = _offsets(sizes.withColumn("__all", F.lit(0)), ["__all"], ["n"]).drop("__all")
+    offsets = _bucket_offsets(recs.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")))
     probe_cols = [c for c in probes.columns if c != seq]
     marked = (recs.select(seq, "bucket", F.lit(0).alias("__probe"),
                           *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in probe_cols])
@@ -181,8 +197,8 @@ def positions_of(records: DataFrame, probes: DataFrame, splits: list[float], seq
     w = Window.partitionBy("bucket").orderBy(seq, "__probe").rowsBetween(_PRECEDING, 0)
     counted = marked.withColumn("__before", F.sum(1 - F.col("__probe")).over(w))
     return (counted.where(F.col("__probe") == 1)
-            .join(F.broadcast(offsets), "bucket")
-            .withColumn(out, (F.col("n_before") + F.col("__before")).cast("long"))
+            .join(F.broadcast(offsets), "bucket", "left")
+            .withColumn(out, (F.col("b_before") + F.col("__before")).cast("long"))
             .select(seq, *probe_cols, out))
 
 
