@@ -88,3 +88,12 @@ def test_share_as_published_equals_last_running_share(spark):
     via_running = history.share_at_last_record(history.running_share(recs, splits))
     direct = history.share_as_published(recs, splits)
     assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, via_running.select("key", "share", "last_seq").collect()))
+
+
+def test_global_position_matches_brute_force(spark):
+    df, triples = _data(spark, n=300, seed=13)
+    expected = _brute(triples)
+    recs = counted_records(df, "key", "value").select("seq", "key")
+    splits = history.seq_splits(recs, rows_per_bucket=17, min_buckets=2)
+    got = {r["seq"]: r["position"] for r in history.global_position(recs, splits).collect()}
+    assert got == {s: p for s, (_, _, p, _) in expected.items()}
