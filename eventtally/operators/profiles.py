@@ -62,6 +62,21 @@ def _text_schema(names) -> T.StructType:
 
 _CAP_NAMES = list(PROFILE_COLUMNS)
 _LOW_NAMES = [_lower_first(n) for n in PROFILE_COLUMNS]
+# Text fields in both spellings.  Spark returns an object or array found in a
+# text field as its JSON text, so they are parsed once more as a map and as an
+# array: a value that parses that way is not text, and the record is
+# malformed.  (Spark keeps the fields that do parse, so one such field does
+# not hide another.)
+_TEXT_FIELDS = [n for n, kind in SCALAR_FIELDS if kind == "string"]
+_TEXT_FIELDS += [_lower_first(n) for n in _TEXT_FIELDS]
+_AS_MAP = T.StructType([T.StructField(n, T.MapType(T.StringType(), T.StringType())) for n in _TEXT_FIELDS])
+_AS_ARRAY = T.StructType([T.StructField(n, T.ArrayType(T.StringType())) for n in _TEXT_FIELDS])
+# Both spellings in one struct would be ambiguous to reference (field names
+# resolve case-insensitively), so the parsed structs are cast, field by
+# position, to these unique names.
+_FIELD_TAGS = [f"f{i}" for i in range(len(_TEXT_FIELDS))]
+_AS_MAP_TAGGED = T.StructType([T.StructField(t, f.dataType) for t, f in zip(_FIELD_TAGS, _AS_MAP.fields)])
+_AS_ARRAY_TAGGED = T.StructType([T.StructField(t, f.dataType) for t, f in zip(_FIELD_TAGS, _AS_ARRAY.fields)])
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -98,7 +113,9 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
           .withColumn("__text", text)
           .withColumn("__keys", F.json_object_keys("__text"))
           .withColumn("__cap", F.from_json("__text", _text_schema(_CAP_NAMES), opts))
-          .withColumn("__low", F.from_json("__text", _text_schema(_LOW_NAMES), opts)))
+          .withColumn("__low", F.from_json("__text", _text_schema(_LOW_NAMES), opts))
+          .withColumn("__as_map", F.from_json("__text", _AS_MAP).cast(_AS_MAP_TAGGED))
+          .withColumn("__as_array", F.from_json("__text", _AS_ARRAY).cast(_AS_ARRAY_TAGGED)))
 
     def has(name):
         return F.array_contains(F.col("__keys"), F.lit(name))
@@ -107,6 +124,7 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
     # the first object, so trailing text is checked here.
     readable = [F.col("__keys").isNotNull(), F.col("__text").endswith("}"),
                 F.col(f"__cap.{_CORRUPT}").isNull(), F.col(f"__low.{_CORRUPT}").isNull()]
+    readable += [F.col(f"__as_map.{t}").isNull() & F.col(f"__as_array.{t}").isNull() for t in _FIELD_TAGS]
     columns = {}
     for (cap, kind), low in zip(SCALAR_FIELDS, _LOW_NAMES):
         c_text, l_text = F.col(f"__cap.{cap}"), F.col(f"__low.{low}")

@@ -35,8 +35,11 @@ VALUES = [
     (16, "u1", '{"Id":"u1","ChatId":5000000000,"Menu":"shop"}'),
     (17, "u16", '{"ID":"caps","chatid":1}'),
     (18, "u17", '{"Id":"u17"} trailing'),
+    (19, "u18", '{"Id":{"nested":1},"Menu":"main"}'),
+    (20, "u19", '{"Id":"u19","menu":["a"]}'),
+    (21, "u20", '{"Id":true,"Menu":"{not an object}"}'),
 ]
-MALFORMED = {7, 8, 9, 11, 12, 13, 14, 18}
+MALFORMED = {7, 8, 9, 11, 12, 13, 14, 18, 19, 20}
 
 
 def _raw(spark, values=VALUES):
@@ -62,6 +65,7 @@ def test_load_and_quarantine(spark):
     assert (loaded[10]["Id"], loaded[10]["ChatId"]) == ("u10", 10)
     assert loaded[15]["TrialsDict"] == {} and loaded[15]["ProductsPurchaced"] is None
     assert (loaded[17]["Id"], loaded[17]["ChatId"]) == (None, 0)
+    assert (loaded[21]["Id"], loaded[21]["Menu"]) == ("true", "{not an object}")
 
 
 def test_export_round_trip(spark):
