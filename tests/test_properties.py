@@ -29,7 +29,7 @@ def java_split_tokens(line):
     return parts
 
 
-@settings(max_examples=60, deadline=None)
+@settings(max_examples=60, deadline=None, derandomize=True)
 @given(st.lists(st.text(alphabet=ALPHABET, max_size=30), min_size=1, max_size=25))
 def test_ascii_tokens_follow_java_split(spark, lines):
     df = spark.createDataFrame([(v,) for v in lines], "v string")
@@ -37,7 +37,7 @@ def test_ascii_tokens_follow_java_split(spark, lines):
     assert got == [java_split_tokens(v) for v in lines]
 
 
-@settings(max_examples=40, deadline=None)
+@settings(max_examples=40, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.sampled_from(["a", "A", " a", "", "Главное меню", None]),
                           st.sampled_from(["1", "", None])), min_size=1, max_size=40),
        st.integers(min_value=1, max_value=5))
@@ -56,7 +56,7 @@ def test_shares_ignore_order_and_partitioning(spark, pairs, parts):
         assert abs(sum(p for _, p in got.values()) - 100.0) < 1e-9
 
 
-@settings(max_examples=30, deadline=None)
+@settings(max_examples=30, deadline=None, derandomize=True)
 @given(st.lists(st.text(alphabet=ALPHABET, max_size=30), min_size=1, max_size=20))
 def test_word_count_is_the_sum_of_line_tokens(spark, lines):
     df = rows_with_seq(spark, [(i + 1, None, v) for i, v in enumerate(lines)])
