@@ -5,9 +5,9 @@ A profile is a JSON object with the fields ``Id``, ``ChatId``, ``Menu``,
 (that spelling is on the wire).  Producers also write the lower-camel names
 (``id``, ``chatId``, ...) and quote numbers, so parsing accepts both:
 
-* the text is parsed twice with ``from_json``, once per spelling, with text
-  leaves so quoted and bare numbers read alike; ``json_object_keys`` tells
-  which spelling a record carries, and the capitalized one wins;
+* the text is parsed with ``from_json`` into both spellings at once, with
+  text leaves so quoted and bare numbers read alike; ``json_object_keys``
+  tells which spelling a record carries, and the capitalized one wins;
 * a record is malformed when it is not one JSON object, or a known field (in
   either spelling) is not readable as its type;
 * SQL null and the JSON literal ``null`` are a null profile;
@@ -54,26 +54,39 @@ def _lower_first(name: str) -> str:
     return name[0].lower() + name[1:]
 
 
-def _text_schema(names) -> T.StructType:
-    fields = [T.StructField(n, T.StringType()) for n in names[:len(SCALAR_FIELDS)]]
-    fields += [T.StructField(n, T.MapType(T.StringType(), T.StringType())) for n in names[len(SCALAR_FIELDS):]]
-    return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType())])
+def _leaf_type(name: str):
+    return T.MapType(T.StringType(), T.StringType()) if name in MAP_FIELDS else T.StringType()
 
 
+# Both spellings of every field, parsed in one pass with text leaves (bare and
+# quoted numbers read alike).  JSON keys match schema fields exactly, but
+# referencing ``Id`` next to ``id`` would be ambiguous (names resolve without
+# case), so the parsed struct is cast, field by field, to unique names.
 _CAP_NAMES = list(PROFILE_COLUMNS)
 _LOW_NAMES = [_lower_first(n) for n in PROFILE_COLUMNS]
+_BOTH = T.StructType([T.StructField(n, _leaf_type(c)) for n, c in zip(_CAP_NAMES + _LOW_NAMES, _CAP_NAMES * 2)]
+                     + [T.StructField(_CORRUPT, T.StringType())])
+_BOTH_TAGGED = T.StructType([T.StructField(f"c{i}", f.dataType) for i, f in enumerate(_BOTH.fields[:-1])]
+                            + [T.StructField(_CORRUPT, T.StringType())])
+
+
+def _cap(name: str) -> Column:
+    return F.col(f"__parsed.c{_CAP_NAMES.index(name)}")
+
+
+def _low(name: str) -> Column:
+    return F.col(f"__parsed.c{len(_CAP_NAMES) + _CAP_NAMES.index(name)}")
+
+
 # Text fields in both spellings.  Spark returns an object or array found in a
 # text field as its JSON text, so they are parsed once more as a map and as an
 # array: a value that parses that way is not text, and the record is
 # malformed.  (Spark keeps the fields that do parse, so one such field does
-# not hide another.)
+# not hide another.)  Tags replace the names for the same reason as above.
 _TEXT_FIELDS = [n for n, kind in SCALAR_FIELDS if kind == "string"]
 _TEXT_FIELDS += [_lower_first(n) for n in _TEXT_FIELDS]
 _AS_MAP = T.StructType([T.StructField(n, T.MapType(T.StringType(), T.StringType())) for n in _TEXT_FIELDS])
 _AS_ARRAY = T.StructType([T.StructField(n, T.ArrayType(T.StringType())) for n in _TEXT_FIELDS])
-# Both spellings in one struct would be ambiguous to reference (field names
-# resolve case-insensitively), so the parsed structs are cast, field by
-# position, to these unique names.
 _FIELD_TAGS = [f"f{i}" for i in range(len(_TEXT_FIELDS))]
 _AS_MAP_TAGGED = T.StructType([T.StructField(t, f.dataType) for t, f in zip(_FIELD_TAGS, _AS_MAP.fields)])
 _AS_ARRAY_TAGGED = T.StructType([T.StructField(t, f.dataType) for t, f in zip(_FIELD_TAGS, _AS_ARRAY.fields)])
@@ -112,8 +125,7 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
     df = (records
           .withColumn("__text", text)
           .withColumn("__keys", F.json_object_keys("__text"))
-          .withColumn("__cap", F.from_json("__text", _text_schema(_CAP_NAMES), opts))
-          .withColumn("__low", F.from_json("__text", _text_schema(_LOW_NAMES), opts))
+          .withColumn("__parsed", F.from_json("__text", _BOTH, opts).cast(_BOTH_TAGGED))
           .withColumn("__as_map", F.from_json("__text", _AS_MAP).cast(_AS_MAP_TAGGED))
           .withColumn("__as_array", F.from_json("__text", _AS_ARRAY).cast(_AS_ARRAY_TAGGED)))
 
@@ -123,18 +135,20 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
     # One JSON object and nothing after it: the readers stop at the end of
     # the first object, so trailing text is checked here.
     readable = [F.col("__keys").isNotNull(), F.col("__text").endswith("}"),
-                F.col(f"__cap.{_CORRUPT}").isNull(), F.col(f"__low.{_CORRUPT}").isNull()]
+                F.col(f"__parsed.{_CORRUPT}").isNull()]
     readable += [F.col(f"__as_map.{t}").isNull() & F.col(f"__as_array.{t}").isNull() for t in _FIELD_TAGS]
     columns = {}
-    for (cap, kind), low in zip(SCALAR_FIELDS, _LOW_NAMES):
-        c_text, l_text = F.col(f"__cap.{cap}"), F.col(f"__low.{low}")
+    for cap, kind in SCALAR_FIELDS:
+        low = _lower_first(cap)
+        c_text, l_text = _cap(cap), _low(cap)
         readable += [_readable(c_text, kind), _readable(l_text, kind)]
         chosen = F.when(has(cap), _typed(c_text, kind)).when(has(low), _typed(l_text, kind))
         if cap in ZERO_DEFAULT:
             chosen = F.coalesce(chosen, F.lit(0).cast(kind))
         columns[cap] = chosen.cast(kind)
-    for cap, low in zip(MAP_FIELDS, _LOW_NAMES[len(SCALAR_FIELDS):]):
-        c_map, l_map = F.col(f"__cap.{cap}"), F.col(f"__low.{low}")
+    for cap in MAP_FIELDS:
+        low = _lower_first(cap)
+        c_map, l_map = _cap(cap), _low(cap)
         readable += [_map_readable(c_map), _map_readable(l_map)]
         columns[cap] = F.when(has(cap), _typed_map(c_map)).when(has(low), _typed_map(l_map))
 
