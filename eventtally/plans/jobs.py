@@ -385,9 +385,15 @@ def profile_export(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Export loaded profiles as JSON records with capitalized names, written as text."""
     out = _out(spark, out_dir, "profile_export")
     exported = profiles.export_profiles(profiles.load_profiles(_profiles_raw(spark, tables_dir)))
-    write_table(exported, out + "/records")
-    # The JSON lines alone, as a producer would publish them.
-    exported.where(F.col("value").isNotNull()).select("value").write.text(out + "/json")
+    # One parse for both outputs: kept (memory, spilling to disk) for the two
+    # writes and released before returning.
+    exported = exported.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(exported, out + "/records")
+        # The JSON lines alone, as a producer would publish them.
+        exported.where(F.col("value").isNotNull()).select("value").write.text(out + "/json")
+    finally:
+        exported.unpersist()
     return spark.read.parquet(out + "/records")
 
 
