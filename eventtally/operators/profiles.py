@@ -132,6 +132,15 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
     def has(name):
         return F.array_contains(F.col("__keys"), F.lit(name))
 
+    # Typed leaves first, in their own projection: the readability checks and
+    # the chosen values then refer to them instead of parsing each leaf twice.
+    for name, kind in SCALAR_FIELDS:
+        for tag, leaf in (("c", _cap(name)), ("l", _low(name))):
+            df = df.withColumn(f"__{tag}_{name}", _typed(leaf, kind))
+    for name in MAP_FIELDS:
+        for tag, leaf in (("c", _cap(name)), ("l", _low(name))):
+            df = df.withColumn(f"__{tag}_{name}", _typed_map(leaf))
+
     # One JSON object and nothing after it: the readers stop at the end of
     # the first object, so trailing text is checked here.
     readable = [F.col("__keys").isNotNull(), F.col("__text").endswith("}"),
@@ -140,17 +149,17 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
     columns = {}
     for cap, kind in SCALAR_FIELDS:
         low = _lower_first(cap)
-        c_text, l_text = _cap(cap), _low(cap)
-        readable += [_readable(c_text, kind), _readable(l_text, kind)]
-        chosen = F.when(has(cap), _typed(c_text, kind)).when(has(low), _typed(l_text, kind))
+        c_val, l_val = F.col(f"__c_{cap}"), F.col(f"__l_{cap}")
+        readable += [_cap(cap).isNull() | c_val.isNotNull(), _low(cap).isNull() | l_val.isNotNull()]
+        chosen = F.when(has(cap), c_val).when(has(low), l_val)
         if cap in ZERO_DEFAULT:
             chosen = F.coalesce(chosen, F.lit(0).cast(kind))
         columns[cap] = chosen.cast(kind)
     for cap in MAP_FIELDS:
         low = _lower_first(cap)
-        c_map, l_map = _cap(cap), _low(cap)
-        readable += [_map_readable(c_map), _map_readable(l_map)]
-        columns[cap] = F.when(has(cap), _typed_map(c_map)).when(has(low), _typed_map(l_map))
+        c_val, l_val = F.col(f"__c_{cap}"), F.col(f"__l_{cap}")
+        readable += [_map_readable(_cap(cap)), _map_readable(_low(cap))]
+        columns[cap] = F.when(has(cap), c_val).when(has(low), l_val)
 
     ok = readable[0]
     for r in readable[1:]:
