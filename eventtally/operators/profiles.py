@@ -102,10 +102,6 @@ def _typed(text: Column, kind: str) -> Column:
     return parsed
 
 
-def _readable(text: Column, kind: str) -> Column:
-    return text.isNull() | _typed(text, kind).isNotNull()
-
-
 def _map_readable(m: Column) -> Column:
     return m.isNull() | F.forall(F.map_values(m), lambda v: v.isNull() | _typed(v, "int").isNotNull())
 
