@@ -31,9 +31,8 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return float(f"{v:.12g}")
+        # Exact: both sides divide and multiply in the same IEEE order.
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
