@@ -21,7 +21,7 @@ from eventtally.operators import audits, history, metrics, profiles, snapshot, w
 from eventtally.operators.records import counted_records, distinct_records
 from eventtally.session import new_run_dir
 from eventtally.sinks.writers import write_lines_by_metric, write_table
-from eventtally.sources.snapshots import read_snapshot_export
+from eventtally.sources.snapshots import export_lines_of, read_snapshot_export
 from eventtally.sources.topics import (
     AVERAGE_TOPIC,
     CHANGELOG_SCHEMA,
@@ -291,8 +291,11 @@ def changelog_split(spark: SparkSession, tables_dir: str, out_dir: str | None =
     folder is one typed table.
     """
     out = _out(spark, out_dir, "changelog_split") + "/by_topic"
-    write_table(snapshot.split_changelog(_changelog(spark, tables_dir)), out, partition_by=["topic"])
-    return spark.read.parquet(out).select("topic", "seq", "key", "dvalue", "lvalue")
+    split = snapshot.split_changelog(_changelog(spark, tables_dir))
+    write_table(split, out, partition_by=["topic"])
+    # Read back with the written schema: with no rows there are no partition
+    # folders to infer it from.
+    return spark.read.schema(split.schema).parquet(out).select("topic", "seq", "key", "dvalue", "lvalue")
 
 
 def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,8 +312,7 @@ def snapshot_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
     root = _out(spark, out_dir, "snapshot_export") + "/export"
     lines = snapshot.export_lines(metrics_snapshot(spark, tables_dir))
     write_lines_by_metric(lines, root)
-    back = spark.read.option("lineSep", "\n").text(root)
-    return back.select(F.col("metric").cast("string").alias("metric"), F.col("value").alias("line"))
+    return export_lines_of(spark, root).select("metric", F.col("value").alias("line"))
 
 
 def read_export(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -183,7 +184,8 @@ def read_command_shares(spark: SparkSession, out: str, publish_mode: str = "shar
     """Current ``(key, count, pct)`` of a share stream started with ``publish_mode``."""
     if publish_mode == "counts":
         return shares_of_counts(read_changelog(spark, f"{out}/counts", ["key"]).select("key", "count"))
-    return latest_batch(spark, f"{out}/changelog").select("key", "count", "pct")
+    return _published(spark, lambda: latest_batch(spark, f"{out}/changelog").select("key", "count", "pct"),
+                      "key string, count bigint, pct double")
 
 
 def start_keyed_averages(stream: DataFrame, out: str, trigger: dict | None = None,
@@ -283,6 +285,16 @@ def _run(spark: SparkSession, starter: Callable[[], StreamingQuery | list[Stream
                 raise q.exception()
 
 
+def _published(spark: SparkSession, read: Callable[[], DataFrame], schema: str) -> DataFrame:
+    """The published table, or an empty one with ``schema`` if no batch ran yet."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def _table_stream(spark: SparkSession, tables_dir: str, table: str, schema=RECORD_SCHEMA) -> DataFrame:
     return read_topic_stream(spark, tables_dir, f"{table}.parquet", schema)
 
@@ -296,28 +308,32 @@ def command_share_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Command shares kept current over the command topic, resuming after a stop."""
     out = _prepared(spark, "command_share_stream")
     _run(spark, lambda: start_command_shares(_table_stream(spark, tables_dir, "command_log"), out))
-    return latest_batch(spark, f"{out}/changelog").select("key", "count", "pct")
+    return _published(spark, lambda: latest_batch(spark, f"{out}/changelog").select("key", "count", "pct"),
+                      "key string, count bigint, pct double")
 
 
 def keyed_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed averages kept current over the amount topic; invalid amounts quarantined."""
     out = _prepared(spark, "keyed_average_stream")
     _run(spark, lambda: start_keyed_averages(_table_stream(spark, tables_dir, "amount_log"), out))
-    return read_changelog(spark, f"{out}/changelog", ["key"]).select("key", "sum", "count", "mean")
+    return _published(spark, lambda: read_changelog(spark, f"{out}/changelog", ["key"]).select(
+        "key", "sum", "count", "mean"), "key string, sum bigint, count bigint, mean double")
 
 
 def activity_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Activity counters kept current over the activity topic, resuming after a stop."""
     out = _prepared(spark, "activity_counts_stream")
     _run(spark, lambda: start_activity_counts(_table_stream(spark, tables_dir, "activity_log"), out))
-    return read_changelog(spark, f"{out}/changelog", ["key"]).select("key", "count")
+    return _published(spark, lambda: read_changelog(spark, f"{out}/changelog", ["key"]).select("key", "count"),
+                      "key string, count bigint")
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts kept current over the line topic, resuming after a stop."""
     out = _prepared(spark, "word_count_stream")
     _run(spark, lambda: start_word_counts(_table_stream(spark, tables_dir, "chat_lines"), out))
-    return read_changelog(spark, f"{out}/changelog", ["word"]).select("word", "count")
+    return _published(spark, lambda: read_changelog(spark, f"{out}/changelog", ["word"]).select("word", "count"),
+                      "word string, count bigint")
 
 
 def metrics_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,7 +341,8 @@ def metrics_snapshot_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _prepared(spark, "metrics_snapshot_stream")
     _run(spark, lambda: start_metrics_snapshot(
         _table_stream(spark, tables_dir, "metric_updates", CHANGELOG_SCHEMA), out))
-    return read_changelog(spark, f"{out}/changelog", ["topic", "key"]).select("topic", "key", "value", "seq")
+    return _published(spark, lambda: read_changelog(spark, f"{out}/changelog", ["topic", "key"]).select(
+        "topic", "key", "value", "seq"), "topic string, key string, value string, seq bigint")
 
 
 def profile_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,8 +350,10 @@ def profile_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _prepared(spark, "profile_upsert_stream")
     _run(spark, lambda: start_profile_upserts(
         _table_stream(spark, tables_dir, "profile_records", PROFILE_SCHEMA), out))
-    return read_changelog(spark, f"{out}/changelog", ["Id"]).select(
-        "seq", "Id", *profiles.PROFILE_COLUMNS[1:])
+    return _published(spark, lambda: read_changelog(spark, f"{out}/changelog", ["Id"]).select(
+        "seq", "Id", *profiles.PROFILE_COLUMNS[1:]),
+        "seq bigint, Id string, ChatId bigint, Menu string, AdminFlag int, AmountOfMoney int, "
+        "TrialsDict map<string,int>, ProductsPurchaced map<string,int>")
 
 
 def metric_changelogs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,4 +363,4 @@ def metric_changelogs_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table_stream(spark, tables_dir, "command_log"),
         _table_stream(spark, tables_dir, "amount_log"),
         _table_stream(spark, tables_dir, "activity_log"), out))
-    return read_metric_changelogs(spark, out)
+    return _published(spark, lambda: read_metric_changelogs(spark, out), "topic string, key string, value string")
