@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import decontamination, mixing
+from eventtally.llm import decontamination, mixing, simhash
 from eventtally.llm.tables import materialize, read_table
 
 
@@ -25,3 +25,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     sized = materialize(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("words")))
     mixed = mixing.mix_sources(sized, F.col("words"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of near duplicates."""
+    groups = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, radius=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                         "component_id")
