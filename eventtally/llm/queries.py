@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import decontamination, mixing, simhash
+from eventtally.llm import decontamination, embeddings, mixing, simhash
 from eventtally.llm.tables import materialize, read_table
 
 
@@ -32,3 +32,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, radius=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of near duplicates, its group, and whether it is the one kept."""
+    return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
