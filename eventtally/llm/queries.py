@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import decontamination, embeddings, mixing, simhash
+from eventtally.llm import decontamination, embeddings, mixing, perplexity, simhash
 from eventtally.llm.tables import materialize, read_table
 
 
@@ -37,3 +37,13 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's number of near duplicates, its group, and whether it is the one kept."""
     return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def trusted_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids of the documents that are labelled as good text."""
+    return read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of trusted text, its language's threshold, and the decision."""
+    return perplexity.text_quality(read_table(spark, folder, "documents"), trusted_texts(spark, folder))
