@@ -135,6 +135,18 @@ def _log_probability(model: dict, grams: np.ndarray) -> np.ndarray:
     return score
 
 
+def _tables(rows: DataFrame) -> dict:
+    """One shard of the model as sorted arrays by size."""
+    columns = rows.select(F.col("size").cast("byte"), "gram", F.col("value").cast("float")).toArrow()
+    size, gram, value = (columns[c].to_numpy() for c in ("size", "gram", "value"))
+    tables = {}
+    for k in range(1 - ORDER, ORDER + 1):
+        own = np.flatnonzero(size == k)
+        own = own[np.argsort(gram[own])]
+        tables[k] = gram[own], value[own]
+    return tables
+
+
 def log_probabilities(docs: DataFrame, model: DataFrame, shard_grams: int = SHARD_GRAMS) -> DataFrame:
     """``(doc_id, lang, n_bytes, log_p)``: each document's size and log probability."""
     spark = docs.sparkSession
@@ -145,10 +157,7 @@ def log_probabilities(docs: DataFrame, model: DataFrame, shard_grams: int = SHAR
     parts = []
     for shard in range(shards):
         mine = F.pmod(pair.bitwiseAND(F.lit(65535)) * 40503, F.lit(65536)) % shards == shard
-        rows = model.where(everywhere | mine).toPandas().sort_values("gram")
-        tables = {size: (own.gram.to_numpy(), own.value.to_numpy(np.float64))
-                  for size in range(1 - ORDER, ORDER + 1) for own in [rows[rows["size"] == size]]}
-        sent = spark.sparkContext.broadcast(tables)
+        sent = spark.sparkContext.broadcast(_tables(model.where(everywhere | mine)))
 
         def score(batches: Iterator[pd.DataFrame], sent=sent, shard=shard) -> Iterator[pd.DataFrame]:
             for batch in batches:

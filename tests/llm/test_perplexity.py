@@ -60,7 +60,7 @@ def test_log_probabilities_match_the_definition(spark, shard_grams):
     plain = PlainModel(texts)
     assert {r.doc_id: r.n_bytes for r in got} == {i: len((t or "").encode()) for i, t, *_ in other}
     for r in got:
-        assert r.log_p == pytest.approx(plain.log_p(other[r.doc_id][1]))
+        assert r.log_p == pytest.approx(plain.log_p(other[r.doc_id][1]), rel=1e-5)
 
 
 def test_pieces_cover_long_texts_whole(monkeypatch):
