@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import decontamination, embeddings, mixing, perplexity, simhash
+from eventtally.llm import decontamination, embeddings, mixing, perplexity, personal_data, simhash
 from eventtally.llm.tables import materialize, read_table
 
 
@@ -47,3 +47,15 @@ def trusted_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of trusted text, its language's threshold, and the decision."""
     return perplexity.text_quality(read_table(spark, folder, "documents"), trusted_texts(spark, folder))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How much personal data of each kind a document holds, and where."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    kinds = F.array(*map(F.lit, personal_data.KINDS))
+    listed = {c: F.array_join(F.transform(c, lambda s: F.concat_ws(
+        ":", F.element_at(kinds, s.kind_no + 1), s.start, s.end)), ",") for c in ("strict", "spans")}
+    counts = [F.size(F.filter("strict", lambda s, i=i: s.kind_no == i)).cast("long").alias(f"n_{k}")
+              for i, k in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed["strict"], 256).alias("base_sha256"),
+                        listed["spans"].alias("spans"))
