@@ -99,12 +99,12 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, ngram: int = 10) ->
     and every document without a hit, stays as it was.
     """
     hit = (find_contamination(docs, benchmark, ngram).where(F.size("hit_words") > 0)
-           .select(F.col("doc_id").alias("__id"), "hit_words"))
+           .select(F.col("doc_id").alias("__id"), F.col("hit_words").alias("__hit")))
     joined = docs.join(hit, docs["doc_id"].eqNullSafe(hit["__id"]), "left")
     word = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
     head = F.regexp_extract("text", r"^[^0-9A-Za-z\x{80}-\x{10FFFF}]*", 0)
     pieces = F.regexp_extract_all("text", F.lit(word + r"[^0-9A-Za-z\x{80}-\x{10FFFF}]*"), F.lit(0))
-    rest = F.filter(pieces, lambda _, i: ~F.array_contains("hit_words", i))
+    rest = F.filter(pieces, lambda _, i: ~F.array_contains("__hit", i))
     cut = F.concat(head, F.array_join(rest, ""))
-    return joined.select(*[(F.when(F.col("hit_words").isNotNull(), cut).otherwise(F.col("text")).alias("text")
+    return joined.select(*[(F.when(F.col("__hit").isNotNull(), cut).otherwise(F.col("text")).alias("text")
                             if c == "text" else docs[c]) for c in docs.columns])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import decontamination, embeddings, mixing, perplexity, personal_data, simhash
+from eventtally.llm import decontamination, embeddings, mixing, perplexity, personal_data, simhash, toxicity
 from eventtally.llm.tables import materialize, read_table
 
 
@@ -59,3 +59,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
               for i, k in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed["strict"], 256).alias("base_sha256"),
                         listed["spans"].alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity; a fifth of the labels is held out to measure the scores with."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(read_table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

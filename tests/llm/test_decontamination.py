@@ -5,7 +5,7 @@ import pytest
 
 from eventtally.llm import decontamination as dc
 
-SCHEMA = "doc_id long, text string, items string, n_words string"
+SCHEMA = "doc_id long, text string, items string, hit_words string"
 
 
 def plain_words(text):
