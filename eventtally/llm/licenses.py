@@ -1,7 +1,7 @@
 """Which licence applies to each file: notices compared to templates, then inheritance.
 
-A notice is a line of a file that speaks of licences or rights, or the whole
-text of a licence file.  Notices and templates are sparse TF-IDF vectors of their
+A notice is a line of a file that speaks of licences or rights; of a licence
+file, the whole text counts as one too.  Notices and templates are sparse TF-IDF vectors of their
 words; a notice gets the licence of the template with the largest cosine.  A file
 without a notice of its own takes the licence of the nearest directory above it
 that has a licence file, found by joining its path's ancestors to directories.
@@ -94,7 +94,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, threshol
     name = F.element_at(F.split("path", "/"), -1)
     is_license = F.coalesce(name.rlike(LICENSE_FILE), F.lit(False))
     lines = F.when(F.col("text").rlike(NOTICE), F.filter(F.split("text", r"\R"), lambda x: x.rlike(NOTICE)))
-    texts = F.when(is_license, F.array("text")).otherwise(lines)
+    texts = F.when(is_license, F.concat(F.array("text"), F.coalesce(lines, F.array().cast("array<string>")))).otherwise(lines)
     found = materialize(files.select(F.monotonically_increasing_id().alias("row"), "doc_id", "path",
                                      is_license.alias("is_license"), F.explode_outer(texts).alias("notice")))
     # The licence table has one row for each different notice.
