@@ -95,8 +95,10 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, threshol
     is_license = F.coalesce(name.rlike(LICENSE_FILE), F.lit(False))
     lines = F.when(F.col("text").rlike(NOTICE), F.filter(F.split("text", r"\R"), lambda x: x.rlike(NOTICE)))
     texts = F.when(is_license, F.concat(F.array("text"), F.coalesce(lines, F.array().cast("array<string>")))).otherwise(lines)
-    found = materialize(files.select(F.monotonically_increasing_id().alias("row"), "doc_id", "path",
-                                     is_license.alias("is_license"), F.explode_outer(texts).alias("notice")))
+    # The row number is given before the rows are spread over their notices.
+    rows = files.select(F.monotonically_increasing_id().alias("row"), "doc_id", "path",
+                        is_license.alias("is_license"), texts.alias("notices"))
+    found = materialize(rows.withColumn("notice", F.explode_outer("notices")).drop("notices"))
     # The licence table has one row for each different notice.
     known = materialize(match_notices(found.where("notice is not null").select("notice").distinct(), templates, threshold))
     known = broadcast_if_small(known.toDF("k", "license", "score"), 50_000)
