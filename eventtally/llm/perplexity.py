@@ -34,7 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORDER = 5
 # Bytes handled at once inside a task; longer texts are worked through in pieces.
-PIECE = 1 << 22
+PIECE = 1 << 20
 # N-grams in one shard, 16 bytes each in every Python worker.
 SHARD_GRAMS = 2_000_000
 PAD = b"\n" * (ORDER - 1)

@@ -42,7 +42,7 @@ SIGNS, CONTEXT = 27, 3
 PREFIXES = (4, 5, 6)
 # Labelled documents to learn from, about; every document is scored.
 TRAINING_ROWS = 12_000
-PIECE = 1 << 22
+PIECE = 1 << 20
 
 
 def _sign(char: str) -> int:
