@@ -53,14 +53,22 @@ def double_or_fail(text: Column | str, context: Column | None = None) -> Column:
     return F.when(parsed.isNotNull() | t.isNull(), parsed).otherwise(F.raise_error(what).cast("double"))
 
 
+def wide(amount: Column | str) -> Column:
+    """A 64-bit integer as a decimal whose sums are exact for any table's size."""
+    return _col(amount).cast("decimal(28,0)")
+
+
+def narrow_or_fail(total: Column, name: str) -> Column:
+    """A decimal total as a 64-bit integer; one that does not fit fails the job."""
+    fits = total.try_cast("bigint")
+    return F.when(total.isNull() | fits.isNotNull(), fits).otherwise(
+        F.raise_error(F.lit(f"ARITHMETIC_OVERFLOW: sum of {name} exceeds the 64-bit range")).cast("bigint"))
+
+
 def exact_sum(amount: Column | str, name: str) -> Column:
-    """Exact sum of 64-bit amounts that fails, rather than wraps, on overflow.
+    """Exact sum of 64-bit amounts that fails only if the sum itself does not fit.
 
-    ``try_sum`` gives null on overflow whatever the session's ANSI setting; a
-    null sum over non-null amounts is turned into an error.
+    Amounts are added as decimals, so neither their order nor the session's
+    ANSI setting matters, and sums on the way may leave the 64-bit range.
     """
-    a = _col(amount)
-    s = F.try_sum(a)
-    return (F.when(s.isNotNull() | (F.count(a) == 0), s)
-            .otherwise(F.raise_error(F.lit(f"ARITHMETIC_OVERFLOW: sum of {name} exceeds the 64-bit range"))
-                       .cast("bigint")))
+    return narrow_or_fail(F.sum(wide(amount)), name)

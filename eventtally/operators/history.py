@@ -15,9 +15,9 @@ two levels over ``seq`` buckets:
 3. each record's value is its group offset plus a running window inside its
    ``(key, bucket)`` or ``bucket``, which holds at most one bucket of rows.
 
-The bucket offsets table has one row per bucket, so broadcasting it is safe;
-the per-key offsets are joined on ``(key, bucket)``, the same columns the
-inner window partitions on, so the join's shuffle serves the window too.
+The bucket offsets table has one row per bucket, one for every few million
+records.  The per-key offsets are joined on ``(key, bucket)``, the same columns
+the inner window partitions on, so the join's shuffle serves the window too.
 """
 
 from __future__ import annotations
@@ -28,44 +28,32 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventtally.functions.amounts import exact_sum
+from eventtally.functions.amounts import narrow_or_fail, wide
 
 # Default upper size of one seq bucket, in records.
 ROWS_PER_BUCKET = 1 << 22
 
 
 def seq_splits(df: DataFrame, seq: str = "seq", rows_per_bucket: int = ROWS_PER_BUCKET,
-               min_buckets: int | None = None, probes: int = 128) -> list[float]:
+               min_buckets: int | None = None) -> list[float]:
     """Bucket boundaries over ``seq`` at approximate quantiles.
 
     ``df`` only needs a ``seq`` column; passing the raw scan (before
     deduplication) avoids a shuffle, and replayed copies barely move the
-    quantiles.  One aggregation computes the row count and ``probes``
-    quantiles with Spark's distributed sketch; only those numbers reach the
-    driver.  The number of buckets is the larger of ``min_buckets`` (default:
+    quantiles.  The number of buckets is the larger of ``min_buckets`` (default:
     the session's shuffle partitions, for parallelism) and
-    ``rows / rows_per_bucket``.  When that exceeds ``probes``, a second pass
-    computes exactly as many quantiles.  The sketch's rank error is a quarter
-    of a bucket, so no bucket exceeds about 1.5 times its share.
+    ``rows / rows_per_bucket``; one number per bucket reaches the driver.  The
+    quantile sketch's rank error is a quarter of a bucket, so no bucket exceeds
+    about 1.5 times its share.
     """
-    spark = df.sparkSession
     if min_buckets is None:
-        min_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    s = F.col(seq).cast("double")
-    probe_probs = [i / probes for i in range(1, probes)]
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile_approx(s, probe_probs, 4 * probes).alias("q")).first()
-    rows, qs = row["n"], row["q"] or []
-    n = max(min_buckets, -(-rows // rows_per_bucket))
-    n = min(n, max(rows, 1))
+        min_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.count()
+    n = min(max(min_buckets, -(-rows // rows_per_bucket)), max(rows, 1))
     if n <= 1:
         return [-math.inf, math.inf]
-    if n <= probes:
-        picked = [qs[round(i * probes / n) - 1] for i in range(1, n)]
-    else:
-        probs = [i / n for i in range(1, n)]
-        picked = df.select(s.alias("__s")).approxQuantile("__s", probs, 1.0 / (4 * n))
-    inner = sorted({float(q) for q in picked if q is not None and math.isfinite(q)})
+    quantiles = F.percentile_approx(F.col(seq).cast("double"), [i / n for i in range(1, n)], 4 * n)
+    inner = sorted({float(q) for q in df.agg(quantiles).first()[0] or [] if math.isfinite(q)})
     return [-math.inf] + inner + [math.inf]
 
 
@@ -91,7 +79,7 @@ def _offsets(groups: DataFrame, part: list[str], cols: list[str]) -> DataFrame:
     w = Window.partitionBy(*part).orderBy("bucket").rowsBetween(_PRECEDING, -1)
     out = groups
     for c in cols:
-        out = out.withColumn(f"{c}_before", F.coalesce(F.sum(c).over(w), F.lit(0)).cast("long"))
+        out = out.withColumn(f"{c}_before", F.coalesce(F.sum(c).over(w), F.lit(0)))
     return out.drop(*cols)
 
 
@@ -125,11 +113,11 @@ def running_average(amounts: DataFrame, splits: list[float], key: str = "key", s
     """Add ``running_sum``, ``running_count`` and ``running_mean`` per key."""
     r = with_bucket(amounts, splits, seq)
     groups = r.groupBy(key, "bucket").agg(
-        F.count(F.lit(1)).alias("n"), exact_sum(amount, "amounts").alias("s"))
+        F.count(F.lit(1)).alias("n"), F.sum(wide(amount)).alias("s"))
     offsets = _offsets(groups, [key], ["n", "s"])
     inner = Window.partitionBy(key, "bucket").orderBy(seq).rowsBetween(_PRECEDING, 0)
     return (r.join(offsets, [key, "bucket"], "left")
-            .withColumn("running_sum", F.col("s_before") + F.sum(amount).over(inner))
+            .withColumn("running_sum", narrow_or_fail(F.col("s_before") + F.sum(wide(amount)).over(inner), "amounts"))
             .withColumn("running_count", F.col("n_before") + F.count(F.lit(1)).over(inner))
             .withColumn("running_mean",
                         F.col("running_sum").cast("double") / F.col("running_count").cast("double"))
@@ -140,13 +128,12 @@ def global_position(records: DataFrame, splits: list[float], seq: str = "seq",
                     out: str = "position") -> DataFrame:
     """Add each record's 1-based position among all records in seq order.
 
-    The bucket offsets table has exactly one row per bucket, a size fixed by
-    ``splits`` rather than by the data, so it is broadcast.
+    The offsets have one row per bucket; Spark measures them and picks the join.
     """
     r = with_bucket(records, splits, seq)
     offsets = _bucket_offsets(r.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")))
     inner = Window.partitionBy("bucket").orderBy(seq)
-    return (r.join(F.broadcast(offsets), "bucket", "left")
+    return (r.join(offsets, "bucket", "left")
             .withColumn(out, F.col("b_before") + F.row_number().over(inner))
             .drop("bucket", "b_before"))
 
@@ -168,7 +155,7 @@ def running_share(records: DataFrame, splits: list[float], key: str = "key",
     bucket_offsets = _bucket_offsets(groups)
     by_bucket = Window.partitionBy("bucket").orderBy(seq)
     by_key = Window.partitionBy(key, "bucket").orderBy(seq)
-    placed = (r.join(F.broadcast(bucket_offsets), "bucket", "left")
+    placed = (r.join(bucket_offsets, "bucket", "left")
               .join(key_offsets, [key, "bucket"], "left")
               .withColumn("position", F.col("b_before") + F.row_number().over(by_bucket))
               .withColumn("key_count", F.col("n_before") + F.row_number().over(by_key)))
@@ -197,7 +184,7 @@ def positions_of(records: DataFrame, probes: DataFrame, splits: list[float], seq
     w = Window.partitionBy("bucket").orderBy(seq, "__probe").rowsBetween(_PRECEDING, 0)
     counted = marked.withColumn("__before", F.sum(1 - F.col("__probe")).over(w))
     return (counted.where(F.col("__probe") == 1)
-            .join(F.broadcast(offsets), "bucket", "left")
+            .join(offsets, "bucket", "left")
             .withColumn(out, (F.col("b_before") + F.col("__before")).cast("long"))
             .select(seq, *probe_cols, out))
 

@@ -116,6 +116,11 @@ def user_activity_counts(records: DataFrame, key: str = "key", user: str = "valu
         F.col(user).alias("user"), F.col(key).alias("activity"), "count")
 
 
+def user_shares(records: DataFrame, user: str = "value") -> DataFrame:
+    """``(user, count, pct)``: each user's records and share of all records."""
+    return with_share(key_counts(records, user)).select(F.col(user).alias("user"), "count", "pct")
+
+
 def daily_shares(records: DataFrame, key: str = "key", ts: str = "recv_at") -> DataFrame:
     """``(day, key, count, pct)``: each key's share of its UTC day's records.
 
@@ -124,7 +129,9 @@ def daily_shares(records: DataFrame, key: str = "key", ts: str = "recv_at") -> D
     joined back on the day, so a busy day or key never gathers raw records
     in one task.
     """
-    per = records.groupBy(F.to_date(F.col(ts)).alias("day"), F.col(key).alias("key")).agg(
+    # Counted from the epoch, so the session's time zone does not matter.
+    day = F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    per = records.groupBy(day.alias("day"), F.col(key).alias("key")).agg(
         F.count(F.lit(1)).alias("count"))
     totals = per.groupBy("day").agg(F.sum("count").alias("__total"))
     return (per.join(totals, "day")

@@ -117,13 +117,14 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
     malformed records.
     """
     text = F.regexp_replace(F.col(value), _OUTER_SPACE, "")
-    opts = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
+    strict = {"allowSingleQuotes": "false"}
+    opts = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", **strict}
     df = (records
           .withColumn("__text", text)
           .withColumn("__keys", F.json_object_keys("__text"))
           .withColumn("__parsed", F.from_json("__text", _BOTH, opts).cast(_BOTH_TAGGED))
-          .withColumn("__as_map", F.from_json("__text", _AS_MAP).cast(_AS_MAP_TAGGED))
-          .withColumn("__as_array", F.from_json("__text", _AS_ARRAY).cast(_AS_ARRAY_TAGGED)))
+          .withColumn("__as_map", F.from_json("__text", _AS_MAP, strict).cast(_AS_MAP_TAGGED))
+          .withColumn("__as_array", F.from_json("__text", _AS_ARRAY, strict).cast(_AS_ARRAY_TAGGED)))
 
     def has(name):
         return F.array_contains(F.col("__keys"), F.lit(name))
@@ -138,8 +139,11 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
             df = df.withColumn(f"__{tag}_{name}", _typed_map(leaf))
 
     # One JSON object and nothing after it: the readers stop at the end of
-    # the first object, so trailing text is checked here.
-    readable = [F.col("__keys").isNotNull(), F.col("__text").endswith("}"),
+    # the first object.  Wrapped in an array it must be the only element, and
+    # wrapped in an object it must leave the rest readable.
+    alone = F.json_array_length(F.concat(F.lit("["), "__text", F.lit("]"))) == 1
+    whole = F.json_object_keys(F.concat(F.lit('{"v":'), "__text", F.lit("}"))).isNotNull()
+    readable = [F.col("__keys").isNotNull(), alone, whole,
                 F.col(f"__parsed.{_CORRUPT}").isNull()]
     readable += [F.col(f"__as_map.{t}").isNull() & F.col(f"__as_array.{t}").isNull() for t in _FIELD_TAGS]
     columns = {}

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,9 +151,8 @@ def share_as_published(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- amounts ---------------------------------------------------------------
 
 def _amount_records(spark, tables_dir):
-    # Amount records are distinct by seq; deduplication also keeps a replayed
-    # record from counting twice if a dump ever repeats one.
-    return counted_records(_topic(spark, tables_dir, AMOUNTS), "key", "value")
+    # The amount topic never repeats a seq, so every row is a record as it is.
+    return _topic(spark, tables_dir, AMOUNTS).where("key is not null and value is not null").select("seq", "key", "value")
 
 
 def amount_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,6 +209,11 @@ def activity_distinct_users_approx(spark: SparkSession, tables_dir: str) -> Data
     return metrics.distinct_users_estimate(_activities(spark, tables_dir))
 
 
+def activity_share_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's share of all counted activity records."""
+    return metrics.user_shares(_activities(spark, tables_dir))
+
+
 def user_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per user and activity."""
     return metrics.user_activity_counts(_activities(spark, tables_dir))
@@ -361,19 +364,15 @@ def _profiles_raw(spark, tables_dir):
 
 def profile_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load JSON profiles into a typed table; malformed records go to a quarantine table."""
-    out = _out(spark, out_dir, "profile_load")
-    # Both tables come from one parse: the parsed records are kept (memory,
-    # spilling to disk) for the two writes and released before returning.
+    out = _out(spark, out_dir, "profile_load") + "/records"
+    # One write of one parse, a folder per status.  The raw text is kept only
+    # where it could not be read.
     parsed = profiles.parse_profiles(distinct_records(_profiles_raw(spark, tables_dir), "key", "value"))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(parsed.where(F.col("status") == "malformed").select("seq", "key", "value"),
-                    out + "/quarantine")
-        write_table(parsed.where(F.col("status") != "malformed").select("seq", "key", *profiles.PROFILE_COLUMNS),
-                    out + "/profiles")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(out + "/profiles")
+    bad = F.col("status") == "malformed"
+    records = parsed.withColumn("value", F.when(bad, F.col("value")))
+    write_table(records, out, partition_by=["status"])
+    written = spark.read.schema(records.schema).parquet(out)
+    return written.where(~bad).select("seq", "key", *profiles.PROFILE_COLUMNS)
 
 
 def profile_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -386,17 +385,11 @@ def profile_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None
 def profile_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export loaded profiles as JSON records with capitalized names, written as text."""
     out = _out(spark, out_dir, "profile_export")
-    exported = profiles.export_profiles(profiles.load_profiles(_profiles_raw(spark, tables_dir)))
-    # One parse for both outputs: kept (memory, spilling to disk) for the two
-    # writes and released before returning.
-    exported = exported.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(exported, out + "/records")
-        # The JSON lines alone, as a producer would publish them.
-        exported.where(F.col("value").isNotNull()).select("value").write.text(out + "/json")
-    finally:
-        exported.unpersist()
-    return spark.read.parquet(out + "/records")
+    write_table(profiles.export_profiles(profiles.load_profiles(_profiles_raw(spark, tables_dir))), out + "/records")
+    exported = spark.read.parquet(out + "/records")
+    # The JSON lines alone, as a producer would publish them.
+    exported.where(F.col("value").isNotNull()).select("value").write.text(out + "/json")
+    return exported
 
 
 def profile_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Writers: tables, per-batch changelogs and ``key value`` text exports."""
 
 from eventtally.sinks.writers import (
-    compact_changelog_table,
+    compact_changelog,
     latest_batch,
     read_changelog,
     write_changelog_batch,
@@ -10,4 +10,4 @@ from eventtally.sinks.writers import (
     write_table,
 )
 
-__all__ = ["compact_changelog_table", "latest_batch", "read_changelog", "write_changelog_batch", "write_kafka", "write_lines_by_metric", "write_table"]
+__all__ = ["compact_changelog", "latest_batch", "read_changelog", "write_changelog_batch", "write_kafka", "write_lines_by_metric", "write_table"]

@@ -6,11 +6,18 @@
 * A changelog is a Parquet folder partitioned by micro-batch id.  Writing a
   batch replaces only that batch's partition (dynamic partition overwrite),
   so replaying a batch after a failure leaves the changelog unchanged.
+* Compaction writes a changelog's current rows to a base table beside it.
+  Readers take the newest base and the batches after it, and skip the batches
+  that the base replaces.  A base appears whole when its write commits, so an
+  interrupted compaction changes nothing.
 * Text exports are UTF-8 ``key value`` lines, one folder per metric.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,17 +41,60 @@ def write_changelog_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .parquet(path))
 
 
-def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """The table ``read`` gives, or None where nothing has been written yet."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _newest_base(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+    """The newest base table of a changelog and the last batch that it replaces."""
+    bases = read_if_written(lambda: spark.read.parquet(f"{path}_base"))
+    upto = bases.agg(F.max("upto")).first()[0] if bases is not None else None
+    if upto is None:
+        return None, -1
+    return bases.where(F.col("upto") == F.lit(upto)).withColumnRenamed("upto", "batch"), upto
+
+
+def read_changelog(spark: SparkSession, path: str, keys: list[str], order: str = "batch",
+                   upto: int | None = None) -> DataFrame:
     """The latest record per ``keys`` of a batch-partitioned changelog.
 
-    Later batches replace earlier ones; within a batch a key appears once.
+    By default later batches replace earlier ones.  With ``order="seq"`` the
+    record with the largest ``seq`` wins in whatever batch it arrived.  Within
+    a batch a key appears once.  ``upto`` leaves out the batches after it.
     """
+    base, replaced = _newest_base(spark, path)
     log = spark.read.parquet(path)
+    if base is not None:
+        log = base.unionByName(log.where(F.col("batch") > F.lit(replaced)))
+    if upto is not None:
+        log = log.where(F.col("batch") <= F.lit(upto))
     cols = [c for c in log.columns if c not in keys and c != "batch"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch")).alias("__l")
+    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("__l")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__l.{c}").alias(c) for c in cols])
 
 
+def compact_changelog(spark: SparkSession, path: str, keys: list[str], order: str = "batch") -> None:
+    """Replace the batches landed so far by one base table with a record per key.
+
+    A maintenance job for long-running streams; repeating it, or running it
+    while further batches land, is safe.  The replaced batches stay on disk
+    until their owner deletes them; nothing reads them any more.
+    """
+    upto = spark.read.parquet(path).agg(F.max("batch")).first()[0]
+    if upto is None or upto <= _newest_base(spark, path)[1]:
+        return
+    # Batches that land from here on are not part of this base.
+    (read_changelog(spark, path, keys, order, upto)
+     .withColumn("upto", F.lit(upto).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("upto").parquet(f"{path}_base"))
+
+
 def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     """All records of the newest batch of a changelog (complete-mode output).
 
@@ -64,20 +114,11 @@ def write_lines_by_metric(lines: DataFrame, root: str) -> str:
     rerunning leaves exactly one copy of each line.  Returns ``root``.
     """
     (lines.select("metric", "line").write.mode("overwrite")
+     .option("partitionOverwriteMode", "static")  # a metric without lines must not keep its old ones
      .option("lineSep", "\n").partitionBy("metric").text(root))
     return root
 
 
-def compact_changelog_table(spark: SparkSession, changelog: str, keys: list[str], out: str) -> str:
-    """Write the current table of a batch-partitioned changelog.
-
-    A maintenance job for long-running streams: readers of the compacted
-    table see one row per key without merging every batch folder.
-    """
-    write_table(read_changelog(spark, changelog, keys), out)
-    return out
-
-
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str,
                 key: str = "key", value: str = "value", options: dict | None = None) -> None:
     """Publish ``(key, value)`` rows as UTF-8 text records to a Kafka topic.

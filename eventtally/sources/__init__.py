@@ -9,6 +9,7 @@ from eventtally.sources.topics import (
     kafka_topic,
     kafka_topic_stream,
     read_table,
+    read_table_stream,
     read_topic,
     read_topic_stream,
     read_topics,
@@ -26,6 +27,7 @@ __all__ = [
     "kafka_topic_stream",
     "read_snapshot_export",
     "read_table",
+    "read_table_stream",
     "read_topic",
     "read_topic_stream",
     "read_topics",

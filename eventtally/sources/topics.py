@@ -8,6 +8,8 @@ every job downstream is source-agnostic.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,6 +101,21 @@ def read_topic_stream(spark: SparkSession, folder: str, file_glob: str = "*.parq
     return reader.format(fmt).load(folder)
 
 
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType = RECORD_SCHEMA,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` of a folder of ``<name>.parquet`` tables as a stream of its files.
+
+    A table is one file or a folder of part files.  Spark streams folders, not
+    files, but takes a pattern for either; the name is written as one that
+    matches only itself.
+    """
+    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", tables_dir.rstrip("/"))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{folder}/{name}.parque[t]")
+
+
 def kafka_records(df: DataFrame, seq: Column | None = None) -> DataFrame:
     """Kafka source rows as records ``(seq, topic, key, value, recv_at)``.
 
