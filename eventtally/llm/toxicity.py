@@ -36,7 +36,8 @@ LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb",
 WORD = re.compile(r"[^\W_]+")
 DISGUISED = re.compile(r"(?=.*[^\W\d_])(?=.*[0-9@$!|+])[\w@$!|+]{3,}")
 SPACED = re.compile(r"(?<!\w)[\w@$!|+](?:[ .\-_*~][\w@$!|+]){3,}(?!\w)")
-REPEATED = re.compile(r"([^\W\d_])\1\1|(?:([^\W\d_])\2){3}")
+# A letter three times, or three doubled letters in a row.
+REPEATED = re.compile(r"([^\W\d_])\1(?:\1|([^\W\d_])\2([^\W\d_])\3)")
 # The character model knows a-z and one sign for everything else, four at a time.
 SIGNS, CONTEXT = 27, 3
 PREFIXES = (4, 5, 6)
@@ -137,43 +138,52 @@ def _signals(words: set[str]) -> set[str]:
 
 def _learn(docs: DataFrame, labels: DataFrame, model, seed: int) -> tuple[dict[str, float], float]:
     """Weights of toxic signals and the intercept."""
+    spark = docs.sparkSession
     known = labels.where("toxic is not null").select(F.col("doc_id").alias("__id"), F.col("toxic").cast("double").alias("label"))
     known = materialize(known.dropDuplicates(["__id"]))
     every = max(1, known.count() // TRAINING_ROWS)
     known = broadcast_if_small(materialize(known.where(F.pmod(F.xxhash64("__id", F.lit(seed)), F.lit(every)) == 0)))
     sample = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("__id")).select("label", "text")
 
-    def signals_by_class(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        read, seen = make_reader(model.value), (Counter(), Counter())
-        for batch in batches:
-            for label, text in zip(batch.label, batch.text):
-                seen[int(label > 0)].update(_signals(read(text)))
-        signals = list(seen[0].keys() | seen[1].keys())
-        for at in range(0, len(signals), 50_000):
-            part = signals[at:at + 50_000]
-            yield pd.DataFrame({"signal": pd.Series(part, dtype=object), "clean": [seen[0][s] for s in part],
-                                "toxic": [seen[1][s] for s in part]})
-
     sizes = {r["label"] > 0: r["count"] for r in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
         return {}, (20.0 if True in sizes else -20.0)
-    rate = lambda c, n: (F.col(c) + 0.5) / (n + 1.0)
-    telling = (sample.mapInPandas(signals_by_class, "signal string, clean long, toxic long")
-               .groupBy("signal").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-               .where((F.col("toxic") >= 3) & (rate("toxic", sizes[True]) > 8 * rate("clean", sizes[False]))))
-    wanted = docs.sparkSession.sparkContext.broadcast(set(telling.select("signal").toArrow()["signal"].to_pylist()))
 
-    def keep_telling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read, seen = make_reader(model.value), Counter()
+        for batch in batches:
+            for text in batch.text:
+                seen.update(_signals(read(text)))
+        yield pd.DataFrame({"signal": pd.Series(list(seen), dtype=object), "n": pd.Series(list(seen.values()), dtype="int64")})
+
+    def chosen(rows: DataFrame):
+        return spark.sparkContext.broadcast(set(rows.select("signal").toArrow()["signal"].to_pylist()))
+
+    # Only what several toxic documents have can tell, which leaves little to count in the others.
+    possible = chosen(sample.where("label > 0").mapInPandas(count, "signal string, n long")
+                      .groupBy("signal").agg(F.sum("n").alias("n")).where("n >= 3"))
+
+    def look_for(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         read = make_reader(model.value)
         for batch in batches:
-            yield pd.DataFrame({"label": batch.label, "signals": [sorted(_signals(read(t)) & wanted.value) for t in batch.text]})
+            yield pd.DataFrame({"label": batch.label, "signals": [list(_signals(read(t)) & possible.value) for t in batch.text]})
+
+    seen = materialize(sample.mapInPandas(look_for, "label double, signals array<string>"))
+    toxic, clean = F.count(F.when(F.col("label") > 0, 1)), F.count(F.when(F.col("label") <= 0, 1))
+    telling = chosen(seen.select("label", F.explode("signals").alias("signal")).groupBy("signal")
+                     .agg(((toxic + 0.5) / (sizes[True] + 1.0)).alias("toxic"), ((clean + 0.5) / (sizes[False] + 1.0)).alias("clean"))
+                     .where("toxic > 8 * clean"))
+    if not telling.value:
+        share = sizes[True] / (sizes[True] + sizes[False])
+        return {}, float(np.log(share / (1 - share)))
+
+    def keep_telling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(signals=[sorted(telling.value.intersection(s)) for s in batch.signals])
 
     # Copies of a text count less than as many different texts.
-    rows = materialize(sample.mapInPandas(keep_telling, "label double, signals array<string>")
+    rows = materialize(seen.mapInPandas(keep_telling, "label double, signals array<string>")
                        .groupBy("label", "signals").agg(F.sqrt(F.count(F.lit(1))).alias("weight")).coalesce(4))
-    if not wanted.value:
-        share = sizes[True] / (sizes[True] + sizes[False])
-        return {}, float(np.log(share / (1 - share)))
     vocabulary = CountVectorizer(inputCol="signals", outputCol="features", binary=True, vocabSize=1 << 20).fit(rows)
     fitted = LogisticRegression(weightCol="weight", regParam=0.0003, elasticNetParam=0.9, standardization=False,
                                 maxIter=60).fit(vocabulary.transform(rows))
@@ -193,12 +203,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 5) -> DataFra
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(character_model(docs))
     weights, intercept = _learn(docs, labels, model, seed)
-    weights = spark.sparkContext.broadcast(weights)
+    # By kind of signal: whole words, and beginnings of each length.
+    by_size = {k: {s.rstrip("*"): w for s, w in weights.items() if (len(s) - 1 if s[-1] == "*" else None) == k}
+               for k in (None, *PREFIXES)}
+    sent = spark.sparkContext.broadcast(by_size)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        read, known = make_reader(model.value), weights.value
+        read, known = make_reader(model.value), sent.value
         for batch in batches:
-            total = [intercept + sum(known[s] for s in _signals(read(t)) & known.keys()) for t in batch.text]
+            total = []
+            for text in batch.text:
+                words = read(text)
+                total.append(intercept + sum(w[s] for k, w in known.items() for s in {x[:k] for x in words} & w.keys()))
             yield pd.DataFrame({"doc_id": batch.doc_id, "score": 1 / (1 + np.exp(-np.clip(total, -30, 30)))})
 
     return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
