@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventtally.functions.numbers import java_double_string, long_string
 from eventtally.functions.tokens import DEFAULT_STOP_WORDS
-from eventtally.operators import audits, history, metrics, profiles, snapshot, words
+from eventtally.operators import audits, history, journeys, metrics, profiles, snapshot, words
 from eventtally.operators.records import counted_records, distinct_records
 from eventtally.session import new_run_dir
 from eventtally.sinks.writers import write_lines_by_metric, write_table
@@ -148,6 +148,18 @@ def share_as_published(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.share_as_published(_commands(spark, tables_dir), splits)
 
 
+def next_commands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each command, which commands the same sender gives right after it, and how often."""
+    commands = _topic(spark, tables_dir, COMMANDS)
+    return journeys.next_commands(commands, history.seq_splits(commands))
+
+
+def returning_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the participants of each first week come back in each later week."""
+    both = [_topic(spark, tables_dir, t).select("key", "value", "recv_at") for t in (COMMANDS, ACTIVITIES)]
+    return journeys.returning_participants(both[0].unionByName(both[1]))
+
+
 # --- amounts ---------------------------------------------------------------
 
 def _amount_records(spark, tables_dir):
@@ -301,6 +313,17 @@ def changelog_split(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.schema(split.schema).parquet(out).select("topic", "seq", "key", "dvalue", "lvalue")
 
 
+def activity_counts_across_restarts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time count per activity from a counter changelog that restarted from zero at times."""
+    changelog = _changelog(spark, tables_dir)
+    return journeys.counts_across_restarts(changelog, history.seq_splits(changelog))
+
+
+def metric_history_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every metric's value on every day, days without updates carrying the last one forward."""
+    return journeys.metric_history_daily(_changelog(spark, tables_dir))
+
+
 def metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The console report from the changelogs: shares ascending, averages, counters."""
     shares, averages, counters = snapshot.snapshot_values(metrics_snapshot(spark, tables_dir))
@@ -404,6 +427,14 @@ def _latest(spark, tables_dir):
     return profiles.latest_profiles(profiles.load_profiles(_profiles_raw(spark, tables_dir)))
 
 
+def profile_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every state a profile has been in, from when to when, written as a table."""
+    out = _out(spark, out_dir, "profile_history") + "/versions"
+    raw = _profiles_raw(spark, tables_dir)
+    write_table(journeys.profile_history(raw, history.seq_splits(raw)), out)
+    return spark.read.parquet(out)
+
+
 def profile_trials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per user and activity of the current profiles' trial maps."""
     return profiles.profile_trials(_latest(spark, tables_dir))

@@ -289,6 +289,11 @@ UNION ALL
 SELECT 'counters-output', key, CAST(count AS VARCHAR) FROM ({ACTIVITY_COUNTS_SQL})
 """
 
+OUTPUT_TOPICS_SQL = f"""{METRIC_CHANGELOGS_STREAM_SQL}
+UNION ALL
+SELECT 'wordcount-output', word, CAST(count AS VARCHAR) FROM ({WORD_COUNT_SQL})
+"""
+
 COMMAND_SHARE_BY_DAY_SQL = f"""
 SELECT CAST(recv_at AS DATE) AS day, key, count(*) AS count,
        count(*)::DOUBLE / (sum(count(*)) OVER (PARTITION BY CAST(recv_at AS DATE)))::DOUBLE * 100 AS pct
@@ -303,3 +308,47 @@ SEND_DELAY_AUDIT_SQL = " UNION ALL ".join(
        CAST(floor(max(epoch_us(recv_at) - epoch_us(sent_at)) / 1000000) AS BIGINT) AS max_delay_seconds
 FROM (SELECT DISTINCT seq, sent_at, recv_at FROM {t})"""
     for t in ("command_log", "amount_log", "activity_log", "chat_lines"))
+
+ACTIVITY_SHARE_BY_USER_SQL = f"""
+SELECT value AS "user", count(*) AS count, count(*)::DOUBLE / (sum(count(*)) OVER ())::DOUBLE * 100 AS pct
+FROM {_counted('activity_log')} GROUP BY value
+"""
+
+_CHAT_ID = "regexp_full_match(value, '-?[0-9]+')"
+
+NEXT_COMMANDS_SQL = f"""
+SELECT command, next, count(*) AS count,
+       count(*)::DOUBLE / (sum(count(*)) OVER (PARTITION BY command))::DOUBLE * 100 AS pct
+FROM (SELECT key AS command, lead(key) OVER (PARTITION BY value ORDER BY seq) AS next
+      FROM {_counted('command_log')} WHERE {_CHAT_ID})
+WHERE next IS NOT NULL GROUP BY command, next
+"""
+
+RETURNING_PARTICIPANTS_SQL = f"""
+WITH active AS (
+    SELECT DISTINCT value, CAST(date_trunc('week', recv_at) AS DATE) AS week
+    FROM (SELECT key, value, recv_at FROM command_log UNION ALL SELECT key, value, recv_at FROM activity_log)
+    WHERE key IS NOT NULL AND {_CHAT_ID})
+SELECT first_week, CAST((week - first_week) // 7 AS INTEGER) AS weeks_after, count(*) AS users
+FROM (SELECT week, min(week) OVER (PARTITION BY value) AS first_week FROM active)
+GROUP BY first_week, week
+"""
+
+ACTIVITY_COUNTS_ACROSS_RESTARTS_SQL = """
+SELECT key, count(*) FILTER (WHERE after < n) AS restarts,
+       CAST(sum(n::HUGEINT) FILTER (WHERE after IS NULL OR after < n) AS DECIMAL(38,0)) AS total
+FROM (SELECT key, n, lead(n) OVER (PARTITION BY key ORDER BY seq) AS after
+      FROM (SELECT DISTINCT seq, key, CAST(value AS BIGINT) AS n FROM metric_updates WHERE topic = 'counters-output'))
+GROUP BY key
+"""
+
+METRIC_HISTORY_DAILY_SQL = f"""
+WITH records AS (SELECT DISTINCT seq, topic, key, value, CAST(recv_at AS DATE) AS day
+                 FROM metric_updates WHERE topic IN {_METRIC_TOPICS}),
+     pairs AS (SELECT topic, key, min(day) AS first_day FROM records GROUP BY topic, key),
+     days AS (SELECT topic, key, CAST(unnest(generate_series(first_day, (SELECT max(day) FROM records), INTERVAL 1 DAY)) AS DATE) AS day
+              FROM pairs)
+SELECT d.topic, d.key, d.day, arg_max(r.value, r.seq) AS value, count(*) FILTER (WHERE r.day = d.day) AS updates
+FROM days d JOIN records r ON r.topic = d.topic AND r.key = d.key AND r.day <= d.day
+GROUP BY d.topic, d.key, d.day
+"""

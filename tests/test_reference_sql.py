@@ -42,6 +42,11 @@ CASES = [
     ("record_ingest", jobs.record_ingest, sql.RECORD_INGEST_SQL),
     ("command_share_by_day", jobs.command_share_by_day, sql.COMMAND_SHARE_BY_DAY_SQL),
     ("send_delay_audit", jobs.send_delay_audit, sql.SEND_DELAY_AUDIT_SQL),
+    ("activity_share_by_user", jobs.activity_share_by_user, sql.ACTIVITY_SHARE_BY_USER_SQL),
+    ("next_commands", jobs.next_commands, sql.NEXT_COMMANDS_SQL),
+    ("returning_participants", jobs.returning_participants, sql.RETURNING_PARTICIPANTS_SQL),
+    ("activity_counts_across_restarts", jobs.activity_counts_across_restarts, sql.ACTIVITY_COUNTS_ACROSS_RESTARTS_SQL),
+    ("metric_history_daily", jobs.metric_history_daily, sql.METRIC_HISTORY_DAILY_SQL),
 ]
 
 
