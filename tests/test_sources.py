@@ -3,7 +3,7 @@
 import json
 import os
 
-from eventtally.sinks import compact_changelog_table, write_changelog_batch
+from eventtally.sinks import compact_changelog, read_changelog, write_changelog_batch
 from eventtally.sources import RECORD_SCHEMA, read_topic, read_topics
 
 
@@ -34,11 +34,12 @@ def test_topics_are_tagged_and_values_stay_text(spark, scratch_dir):
 
 
 def test_compacted_changelog_keeps_newest_batch(spark, scratch_dir):
-    log, out = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "compact")
+    log = os.path.join(scratch_dir, "log")
     write_changelog_batch(spark.createDataFrame([("a", 1), ("b", 1)], "key string, count long"), log, 0)
     write_changelog_batch(spark.createDataFrame([("a", 3)], "key string, count long"), log, 1)
-    compact_changelog_table(spark, log, ["key"], out)
-    assert {(r["key"], r["count"]) for r in spark.read.parquet(out).collect()} == {("a", 3), ("b", 1)}
+    compact_changelog(spark, log, ["key"])
+    assert {(r["key"], r["count"]) for r in spark.read.parquet(log + "_base").collect()} == {("a", 3), ("b", 1)}
+    assert {(r["key"], r["count"]) for r in read_changelog(spark, log, ["key"]).collect()} == {("a", 3), ("b", 1)}
 
 
 def test_kafka_shaped_rows_feed_the_share_job(spark):
