@@ -28,7 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventtally.llm.tables import broadcast_if_small, materialize, without_ids
+from eventtally.llm.tables import TEXTS_PER_BATCH, broadcast_if_small, materialize, without_ids
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -191,8 +191,8 @@ def text_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, p
     """
     ids = broadcast_if_small(materialize(trusted.select(F.col("doc_id").alias("__id")).distinct()))
     known = docs.join(ids, docs["doc_id"] == ids["__id"], "left_semi")
-    model = kneser_ney(materialize(gram_counts(known)))
-    scored = materialize(log_probabilities(docs, model))
+    model = kneser_ney(materialize(gram_counts(known), TEXTS_PER_BATCH))
+    scored = materialize(log_probabilities(docs, model), TEXTS_PER_BATCH)
 
     learned = scored.join(ids, scored["doc_id"] == ids["__id"], "left_semi")
     means = materialize(learned.groupBy("lang").agg((-F.sum("log_p") / F.sum("n_bytes")).alias("mean")))

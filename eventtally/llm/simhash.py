@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventtally.llm.links import connected_components, star_links
-from eventtally.llm.tables import materialize, without_ids
+from eventtally.llm.tables import TEXTS_PER_BATCH, materialize, without_ids
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -128,7 +128,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     of a fingerprint has an id, its component is null.  Rows that repeat an id
     are linked by their own texts.  Other columns are ignored.
     """
-    prints = materialize(fingerprints(docs, shingle))
+    prints = materialize(fingerprints(docs, shingle), TEXTS_PER_BATCH)
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("item")))
     # Equal ids under two fingerprints are one node, which links the two.
     found = connected_components(close_pairs(classes.where("item is not null"), radius))

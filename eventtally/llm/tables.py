@@ -16,13 +16,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+# Whole texts handed to a Python worker at a time.
+TEXTS_PER_BATCH = 500
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def materialize(df: DataFrame, python_batch: int | None = None) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder.
 
     The files outlive any executor, so later steps never recompute the past.
+    Steps that pass whole texts to Python set ``python_batch``, the rows of one
+    batch, since Spark's default of 10,000 texts takes hundreds of megabytes.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    if python_batch is None:
+        return df.checkpoint()
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(python_batch))
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventtally.llm.tables import broadcast_if_small, materialize
+from eventtally.llm.tables import TEXTS_PER_BATCH, broadcast_if_small, materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -168,7 +168,7 @@ def _learn(docs: DataFrame, labels: DataFrame, model, seed: int) -> tuple[dict[s
         for batch in batches:
             yield pd.DataFrame({"label": batch.label, "signals": [list(_signals(read(t)) & possible.value) for t in batch.text]})
 
-    seen = materialize(sample.mapInPandas(look_for, "label double, signals array<string>"))
+    seen = materialize(sample.mapInPandas(look_for, "label double, signals array<string>"), TEXTS_PER_BATCH)
     toxic, clean = F.count(F.when(F.col("label") > 0, 1)), F.count(F.when(F.col("label") <= 0, 1))
     telling = chosen(seen.select("label", F.explode("signals").alias("signal")).groupBy("signal")
                      .agg(((toxic + 0.5) / (sizes[True] + 1.0)).alias("toxic"), ((clean + 0.5) / (sizes[False] + 1.0)).alias("clean"))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from eventtally.llm import perplexity as pp
+from eventtally.llm.tables import materialize
 
 SCHEMA = "doc_id long, text string, lang string, n_bytes string, keep string"
 
@@ -89,3 +90,11 @@ def test_no_trusted_text_and_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long")
     assert [r.keep for r in pp.text_quality(docs, none).collect()] == [True]
     assert pp.text_quality(docs.limit(0), none).collect() == []
+
+
+def test_small_batches_leave_the_session_as_it_was(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    sizes = spark.range(0, 95, 1, 1).mapInPandas(lambda it: (b.head(1).assign(id=len(b)) for b in it), "id long")
+    assert sorted(r.id for r in materialize(sizes, 10).collect()) == [5] + [10] * 9
+    assert spark.conf.get(name) == before
