@@ -48,8 +48,9 @@ def _word_counts(rows: DataFrame, key: str, text: Column) -> DataFrame:
 
 
 def match_notices(notices: DataFrame, templates: DataFrame, threshold: float = 0.6) -> DataFrame:
-    """``(notice, license, score)`` of the best template, where its cosine reaches ``threshold``.
+    """``(key, license, score)`` of the best template, where its cosine reaches ``threshold``.
 
+    ``key`` is the MD5 digest of the notice: a long text does not follow its words around.
     A word's weight is its number of occurrences times the log of how rare it is
     among the templates; words that no template has are the rarest.  Of equally
     good templates the alphabetically first licence wins.
@@ -65,17 +66,17 @@ def match_notices(notices: DataFrame, templates: DataFrame, threshold: float = 0
         (F.col("w") / F.col("norm")).alias("share"))))
     idf = broadcast_if_small(materialize(rare.toDF("k", "idf")))
 
-    words = materialize(_word_counts(notices, "notice", F.col("notice")))
+    words = materialize(_word_counts(notices.withColumn("key", F.md5("notice")), "key", F.col("notice")))
     weight = F.col("n") * F.coalesce("idf", F.log(F.lit(total + 1.0)))
-    lengths = (words.join(idf, words["word"] == idf["k"], "left").groupBy(F.col("notice").alias("of"))
+    lengths = (words.join(idf, words["word"] == idf["k"], "left").groupBy(F.col("key").alias("of"))
                .agg(F.sqrt(F.sum(weight * weight)).alias("length")))
-    products = (words.join(known, words["word"] == known["k"]).groupBy("notice", "license", "template")
+    products = (words.join(known, words["word"] == known["k"]).groupBy("key", "license", "template")
                 .agg(F.sum(F.col("n") * F.col("idf") * F.col("share")).alias("product")))
-    scored = products.join(lengths, products["notice"] == lengths["of"]).withColumn(
+    scored = products.join(lengths, products["key"] == lengths["of"]).withColumn(
         "score", F.round(F.col("product") / F.col("length"), 6))
     best = F.min(F.struct((-F.col("score")).alias("s"), "license")).alias("best")
-    return (scored.where(F.col("score") >= threshold).groupBy("notice").agg(best)
-            .select("notice", "best.license", (-F.col("best.s")).alias("score")))
+    return (scored.where(F.col("score") >= threshold).groupBy("key").agg(best)
+            .select("key", "best.license", (-F.col("best.s")).alias("score")))
 
 
 def scan_licenses(files: DataFrame, templates: DataFrame | None = None, threshold: float = 0.6) -> DataFrame:
@@ -103,7 +104,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, threshol
     known = materialize(match_notices(found.where("notice is not null").select("notice").distinct(), templates, threshold))
     known = broadcast_if_small(known.toDF("k", "license", "score"), 50_000)
     best = F.min(F.when(F.col("license").isNotNull(), F.struct((-F.col("score")).alias("s"), "license"))).alias("best")
-    own = materialize(found.join(known, found["notice"] == known["k"], "left").groupBy("row")
+    own = materialize(found.join(known, F.md5(found["notice"]) == known["k"], "left").groupBy("row")
                       .agg(F.max("doc_id").alias("doc_id"), F.max("path").alias("path"), F.max("is_license").alias("is_license"), best))
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")

@@ -140,7 +140,7 @@ def _learn(docs: DataFrame, labels: DataFrame, model, seed: int) -> tuple[dict[s
     """Weights of toxic signals and the intercept."""
     spark = docs.sparkSession
     known = labels.where("toxic is not null").select(F.col("doc_id").alias("__id"), F.col("toxic").cast("double").alias("label"))
-    known = materialize(known.dropDuplicates(["__id"]))
+    known = materialize(known.groupBy("__id").agg(F.max("label").alias("label")))
     every = max(1, known.count() // TRAINING_ROWS)
     known = broadcast_if_small(materialize(known.where(F.pmod(F.xxhash64("__id", F.lit(seed)), F.lit(every)) == 0)))
     sample = docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("__id")).select("label", "text")
@@ -195,8 +195,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 5) -> DataFra
     """``(doc_id, score)`` for every row of ``docs``: how likely its text is toxic, 0 to 1.
 
     ``labels`` (``doc_id``, ``toxic`` 0 or 1) says what to learn from; nothing but
-    the text enters a score.  Rows without a label value are ignored, and of
-    repeated ids one label counts.  A null text is scored as an empty one.  If all
+    the text enters a score.  Rows without a label value are ignored, and an id
+    that is labelled both ways counts as toxic.  A null text is scored as an empty one.  If all
     labels agree, so do the scores; without labels they are 0.  Other columns are
     ignored.
     """

@@ -1,3 +1,4 @@
+import hashlib
 import math
 import re
 from collections import Counter
@@ -29,8 +30,8 @@ def test_notices_match_dense_cosine(spark):
                                                "copyright somebody", "CC BY-NC", "!!", "All rights reserved. All of them"]
     got = lic.match_notices(spark.createDataFrame([(n,) for n in notices], "notice string"), lic.default_templates(spark))
     want = {n: plain_match(n, lic.TEMPLATES) for n in notices}
-    rows = {r.notice: (r.license, r.score) for r in got.collect()}
-    assert {n: w for n, w in want.items() if w} == {n: (name, pytest.approx(s, abs=2e-6)) for n, (name, s) in rows.items()}
+    rows = {r.key: (r.license, r.score) for r in got.collect()}
+    assert {hashlib.md5(n.encode()).hexdigest(): w for n, w in want.items() if w} == {n: (name, pytest.approx(s, abs=2e-6)) for n, (name, s) in rows.items()}
 
 
 def test_nearest_directory_above_is_inherited(spark):
