@@ -24,7 +24,8 @@ from eventtally.operators.history import seq_splits, with_bucket
 
 # Runs of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
-ROWS_PER_BUCKET = 200_000
+# Texts pass through a bucket too, so it is kept to a few hundred megabytes.
+ROWS_PER_BUCKET = 50_000
 
 
 def word_count(text: Column) -> Column:
