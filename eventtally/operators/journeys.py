@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventtally.functions.amounts import strict_long_or_fail, wide
 from eventtally.operators import history, profiles
 from eventtally.operators.records import distinct_records
+from eventtally.session import checkpoint_dir
 from eventtally.sources.topics import COUNTER_TOPIC, METRIC_TOPICS
 
 # A chat id in decimal text; \A and \z anchor the whole text.
@@ -115,7 +116,9 @@ def profile_history(raw: DataFrame, splits: list[float]) -> DataFrame:
     parsed = profiles.parse_profiles(distinct_records(raw, "key", "value", "recv_at"))
     recs = parsed.where((F.col("status") == "ok") & F.col("Id").isNotNull()).select("seq", "recv_at", "Id", *fields)
     same = [F.array_sort(F.map_entries(c)).alias(c) if c in profiles.MAP_FIELDS else F.col(c) for c in fields]
-    recs = recs.withColumn("state", F.struct(*same))
+    # Written once: the steps below read the records several times, and parsing is the expensive part.
+    checkpoint_dir(raw.sparkSession)
+    recs = recs.withColumn("state", F.struct(*same)).checkpoint()
     starts = with_neighbour(recs, splits, "Id", ["state"], "before", step=-1)
     starts = starts.where(F.col("before").isNull() | ~F.col("before.state").eqNullSafe(F.col("state"))).drop("before", "state")
     starts = history.running_count(starts, splits, key="Id", out="version")
