@@ -13,7 +13,10 @@ small and need no tokenizer, so one model serves every language and script.
   to the executors and joined to the positions it covers; a document's score is
   the sum over shards.  Texts are never shuffled, and no count is left out.
 * **Deciding.** Each language has its own threshold, set from the quantile of
-  its trusted texts' perplexity.
+  its trusted texts' perplexity.  A model finds the texts it learned from far
+  likelier than new ones of the same quality, so for this each trusted text is
+  scored by a model of the others: texts are dealt into folds, and every fold has
+  a model that leaves it out.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ ORDER = 5
 PIECE = 1 << 20
 # N-grams in one shard, 16 bytes each in every Python worker.
 SHARD_GRAMS = 2_000_000
+# Parts of the trusted texts; each is scored by a model of the other ones.
+FOLDS = 5
 PAD = b"\n" * (ORDER - 1)
 
 
@@ -64,13 +69,20 @@ def _pieces(texts: Iterator[str | None]) -> Iterator[tuple[np.ndarray, np.ndarra
 
 def gram_counts(texts: DataFrame) -> DataFrame:
     """``(gram, n)``: how often each n-gram of the highest order occurs in ``text``."""
+    return fold_counts(texts.select("text", F.lit(0).alias("fold"))).select("gram", "n")
+
+
+def fold_counts(texts: DataFrame) -> DataFrame:
+    """``(fold, gram, n)``: the n-grams of the highest order in the ``text`` of each ``fold``."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for grams, _ in _pieces(t for b in batches for t in b.text):
-            gram, n = np.unique(grams, return_counts=True)
-            yield pd.DataFrame({"gram": gram, "n": n})
+        for batch in batches:
+            for fold, rows in batch.groupby("fold"):
+                for grams, _ in _pieces(rows.text):
+                    gram, n = np.unique(grams, return_counts=True)
+                    yield pd.DataFrame({"fold": fold, "gram": gram, "n": n})
 
-    return (texts.select("text").mapInPandas(count, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+    return (texts.select("fold", "text").mapInPandas(count, "fold int, gram long, n long")
+            .groupBy("fold", "gram").agg(F.sum("n").alias("n")))
 
 
 def kneser_ney(counts: DataFrame) -> DataFrame:
@@ -181,7 +193,8 @@ def text_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, p
 
     ``trusted`` lists the ids (``doc_id``) of the texts to learn from.  A
     document is kept if its perplexity per byte is at most its language's
-    threshold, the ``quantile`` of the trusted documents in that language.
+    threshold, the ``quantile`` of the trusted documents in that language, each
+    scored by a model that has not seen its text.
     Short texts say little, so every score counts ``prior_bytes`` bytes of the
     language's average text along; an empty or null text is thus average and
     kept.  A language without trusted text takes the threshold over all
@@ -190,11 +203,18 @@ def text_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999, p
     Other columns are ignored.
     """
     ids = broadcast_if_small(materialize(trusted.select(F.col("doc_id").alias("__id")).distinct()))
-    known = docs.join(ids, docs["doc_id"] == ids["__id"], "left_semi")
-    model = kneser_ney(materialize(gram_counts(known), TEXTS_PER_BATCH))
-    scored = materialize(log_probabilities(docs, model), TEXTS_PER_BATCH)
-
-    learned = scored.join(ids, scored["doc_id"] == ids["__id"], "left_semi")
+    # Copies of a text share its fold, or the model would have seen it after all.
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
+    known = docs.join(ids, docs["doc_id"] == ids["__id"], "left_semi").withColumn("fold", fold)
+    counts = materialize(fold_counts(known), TEXTS_PER_BATCH)
+
+    def model_without(left_out: int | None) -> DataFrame:
+        rows = counts if left_out is None else counts.where(F.col("fold") != left_out)
+        return kneser_ney(materialize(rows.groupBy("gram").agg(F.sum("n").alias("n"))))
+
+    scored = materialize(log_probabilities(docs, model_without(None)), TEXTS_PER_BATCH)
+    learned = materialize(reduce(DataFrame.unionByName, [
+        log_probabilities(known.where(F.col("fold") == k), model_without(k)) for k in range(FOLDS)]), TEXTS_PER_BATCH)
     means = materialize(learned.groupBy("lang").agg((-F.sum("log_p") / F.sum("n_bytes")).alias("mean")))
     overall = learned.agg(-F.sum("log_p") / F.sum("n_bytes")).first()[0] or 0.0
 

@@ -85,6 +85,19 @@ def test_junk_goes_and_clean_text_stays(spark):
     assert {3000, 3001, None} <= kept
 
 
+def test_clean_text_stays_whether_or_not_the_model_saw_it(spark):
+    """Made-up words, so many that a new text always has some the few trusted ones lack."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abdegiklmnoprstu", k=rng.randrange(3, 9))) for _ in range(500)]
+    clean = [(i, " ".join(rng.choices(words, k=rng.randrange(30, 90))), "en", None, None) for i in range(300)]
+    junk = [(1000 + i, "".join(rng.choices("#$%&0123456789XYZ ", k=300)), "en", None, None) for i in range(20)]
+    docs = spark.createDataFrame(clean + junk + [(2000, clean[0][1], "en", None, None)], SCHEMA)
+    trusted = spark.createDataFrame([(i,) for i in [*range(40), 2000]], "doc_id long")
+    kept = {r.doc_id for r in pp.drop_low_quality(docs, trusted).collect()}
+    assert len(kept & set(range(40, 300))) >= 0.9 * 260
+    assert not kept & {r[0] for r in junk}
+
+
 def test_no_trusted_text_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a", "en", None, None)], SCHEMA)
     none = spark.createDataFrame([], "doc_id long")
