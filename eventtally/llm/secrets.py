@@ -98,9 +98,13 @@ def find_secrets(docs: DataFrame, findings: DataFrame, seed: int = 3) -> DataFra
     labelled = materialize(labelled.dropDuplicates(["value", "label"]))
     every = max(1, labelled.count() // TRAINING_ROWS)
     labelled = materialize(labelled.where(F.pmod(F.xxhash64("value", F.lit(seed)), F.lit(every)) == 0).coalesce(4))
-    if labelled.select("label").distinct().count() < 2:
+    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if len(sizes) < 2:
         score = F.lit(1.0)
     else:
-        forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=seed).fit(labelled.select("features", "label"))
+        # Secrets are rare among the findings; both classes weigh the same, or trees that are unsure would call them harmless.
+        weight = F.when(F.col("label") == 1, 0.5 / sizes[1.0]).otherwise(0.5 / sizes[0.0]) * sum(sizes.values())
+        forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=seed, weightCol="weight").fit(
+            labelled.select("features", "label", weight.alias("weight")))
         found, score = forest.transform(found), vector_to_array("probability")[1]
     return found.select("doc_id", "path", "at", "value", score.alias("score"), (score >= 0.5).alias("is_secret"))
