@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventtally.llm import decontamination, embeddings, mixing, perplexity, personal_data, simhash, toxicity
@@ -55,8 +55,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.array(*map(F.lit, personal_data.KINDS))
     listed = {c: F.array_join(F.transform(c, lambda s: F.concat_ws(
         ":", F.element_at(kinds, s.kind_no + 1), s.start, s.end)), ",") for c in ("strict", "spans")}
-    counts = [F.size(F.filter("strict", lambda s, i=i: s.kind_no == i)).cast("long").alias(f"n_{k}")
-              for i, k in enumerate(personal_data.KINDS)]
+
+    def how_many(number: int) -> Column:  # Spark gives a function's second parameter the element's index
+        return F.size(F.filter("strict", lambda s: s.kind_no == number)).cast("long")
+
+    counts = [how_many(i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed["strict"], 256).alias("base_sha256"),
                         listed["spans"].alias("spans"))
 
