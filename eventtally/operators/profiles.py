@@ -6,10 +6,12 @@ A profile is a JSON object with the fields ``Id``, ``ChatId``, ``Menu``,
 (``id``, ``chatId``, ...) and quote numbers, so parsing accepts both:
 
 * the text is parsed with ``from_json`` into both spellings at once, with
-  text leaves so quoted and bare numbers read alike; ``json_object_keys``
-  tells which spelling a record carries, and the capitalized one wins;
+  text leaves so quoted and bare numbers read alike; the capitalized spelling
+  wins, and ``json_object_keys`` is asked only where a record may carry both;
 * a record is malformed when it is not one JSON object, or a known field (in
   either spelling) is not readable as its type;
+* further parses, which tell unusual records apart, run only where the text
+  gives reason to: an ordinary record is parsed once;
 * SQL null and the JSON literal ``null`` are a null profile;
 * a missing or null ``ChatId``, ``AdminFlag`` or ``AmountOfMoney`` is 0.
 
@@ -18,12 +20,14 @@ All of it is JVM-side column expressions; nothing is parsed in Python.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventtally.functions.amounts import strict_long
-from eventtally.operators.records import distinct_records
+from eventtally.operators.records import distinct_records, newest_rows
 
 # Profile fields in wire order with their types.
 SCALAR_FIELDS = (
@@ -46,6 +50,11 @@ PROFILE_TYPE = T.StructType(
 
 _CORRUPT = "_corrupt_record"
 _INT_MIN, _INT_MAX = -(2 ** 31), 2 ** 31 - 1
+# One JSON object and nothing after it, with at most one level of objects or
+# lists inside.  Strings are skipped whole, so brackets in them do not count.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT = rf'(?:[^"{{}}\[\]]++|{_STRING})*+'
+_ONE_OBJECT = rf"(?s)\A\{{(?:[^\"{{}}\[\]]++|{_STRING}|\{{{_FLAT}\}}|\[{_FLAT}\])*+\}}\z"
 # JSON white space around a document.
 _OUTER_SPACE = r"\A[ \t\n\r]+|[ \t\n\r]+\z"
 
@@ -79,10 +88,11 @@ def _low(name: str) -> Column:
 
 
 # Text fields in both spellings.  Spark returns an object or array found in a
-# text field as its JSON text, so they are parsed once more as a map and as an
-# array: a value that parses that way is not text, and the record is
-# malformed.  (Spark keeps the fields that do parse, so one such field does
-# not hide another.)  Tags replace the names for the same reason as above.
+# text field as its JSON text.  Where one begins like that, they are parsed once
+# more as a map and as an array: a value that parses that way is not text, and
+# the record is malformed.  (Spark keeps the fields that do parse, so one such
+# field does not hide another.)  Tags replace the names for the same reason as
+# above.
 _TEXT_FIELDS = [n for n, kind in SCALAR_FIELDS if kind == "string"]
 _TEXT_FIELDS += [_lower_first(n) for n in _TEXT_FIELDS]
 _AS_MAP = T.StructType([T.StructField(n, T.MapType(T.StringType(), T.StringType())) for n in _TEXT_FIELDS])
@@ -121,13 +131,18 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
     opts = {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", **strict}
     df = (records
           .withColumn("__text", text)
-          .withColumn("__keys", F.json_object_keys("__text"))
-          .withColumn("__parsed", F.from_json("__text", _BOTH, opts).cast(_BOTH_TAGGED))
-          .withColumn("__as_map", F.from_json("__text", _AS_MAP, strict).cast(_AS_MAP_TAGGED))
-          .withColumn("__as_array", F.from_json("__text", _AS_ARRAY, strict).cast(_AS_ARRAY_TAGGED)))
-
-    def has(name):
-        return F.array_contains(F.col("__keys"), F.lit(name))
+          .withColumn("__parsed", F.from_json("__text", _BOTH, opts).cast(_BOTH_TAGGED)))
+    # A capitalized field without a value hides a lower-case one with a value only if it is there.
+    both = reduce(Column.__or__, [_cap(n).isNull() & _low(n).isNotNull() for n in PROFILE_COLUMNS])
+    nested = reduce(Column.__or__, [F.coalesce(leaf(n).rlike(r"^[\[{]"), F.lit(False))
+                                    for n, kind in SCALAR_FIELDS if kind == "string" for leaf in (_cap, _low)])
+    df = (df
+          .withColumn("__keys", F.when(both, F.json_object_keys("__text")))
+          .withColumn("__as_map", F.when(nested, F.from_json("__text", _AS_MAP, strict).cast(_AS_MAP_TAGGED)))
+          .withColumn("__as_array", F.when(nested, F.from_json("__text", _AS_ARRAY, strict).cast(_AS_ARRAY_TAGGED))))
+
+    def hidden(name):
+        return F.coalesce(F.array_contains(F.col("__keys"), F.lit(name)), F.lit(False))
 
     # Typed leaves first, in their own projection: the readability checks and
     # the chosen values then refer to them instead of parsing each leaf twice.
@@ -139,27 +154,27 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
             df = df.withColumn(f"__{tag}_{name}", _typed_map(leaf))
 
     # One JSON object and nothing after it: the readers stop at the end of
-    # the first object.  Wrapped in an array it must be the only element, and
-    # wrapped in an object it must leave the rest readable.
+    # the first object.  What the pattern does not settle is parsed: wrapped in
+    # an array the text must be the only element, and wrapped in an object it
+    # must leave the rest readable.
     alone = F.json_array_length(F.concat(F.lit("["), "__text", F.lit("]"))) == 1
     whole = F.json_object_keys(F.concat(F.lit('{"v":'), "__text", F.lit("}"))).isNotNull()
-    readable = [F.col("__keys").isNotNull(), alone, whole,
-                F.col(f"__parsed.{_CORRUPT}").isNull()]
+    is_object = F.json_object_keys("__text").isNotNull()
+    readable = [F.when(F.col("__text").rlike(_ONE_OBJECT), F.lit(True)).otherwise(is_object & alone & whole),
+                F.col("__parsed").isNotNull(), F.col(f"__parsed.{_CORRUPT}").isNull()]
     readable += [F.col(f"__as_map.{t}").isNull() & F.col(f"__as_array.{t}").isNull() for t in _FIELD_TAGS]
     columns = {}
     for cap, kind in SCALAR_FIELDS:
-        low = _lower_first(cap)
         c_val, l_val = F.col(f"__c_{cap}"), F.col(f"__l_{cap}")
         readable += [_cap(cap).isNull() | c_val.isNotNull(), _low(cap).isNull() | l_val.isNotNull()]
-        chosen = F.when(has(cap), c_val).when(has(low), l_val)
+        chosen = F.coalesce(c_val, F.when(~hidden(cap), l_val))
         if cap in ZERO_DEFAULT:
             chosen = F.coalesce(chosen, F.lit(0).cast(kind))
         columns[cap] = chosen.cast(kind)
     for cap in MAP_FIELDS:
-        low = _lower_first(cap)
         c_val, l_val = F.col(f"__c_{cap}"), F.col(f"__l_{cap}")
         readable += [_map_readable(_cap(cap)), _map_readable(_low(cap))]
-        columns[cap] = F.when(has(cap), c_val).when(has(low), l_val)
+        columns[cap] = F.coalesce(c_val, F.when(~hidden(cap), l_val))
 
     ok = readable[0]
     for r in readable[1:]:
@@ -209,14 +224,10 @@ def export_profiles(loaded: DataFrame) -> DataFrame:
 def latest_profiles(loaded: DataFrame) -> DataFrame:
     """``(seq, <profile columns>)``: each Id's profile from its largest seq.
 
-    Null profiles and null Ids are left out.  ``max_by`` is aggregated
-    partially before the shuffle, so an Id with very many snapshots (a test
-    account) is reduced map-side.
+    Null profiles and null Ids are left out.  ``loaded`` has each seq once.
     """
-    kept = loaded.where(F.col("Id").isNotNull())
-    latest = F.max_by(F.struct("seq", *[F.col(c) for c in PROFILE_COLUMNS[1:]]), F.col("seq")).alias("__p")
-    return kept.groupBy("Id").agg(latest).select(
-        F.col("__p.seq").alias("seq"), "Id", *[F.col(f"__p.{c}").alias(c) for c in PROFILE_COLUMNS[1:]])
+    kept = loaded.where(F.col("Id").isNotNull()).select("seq", *PROFILE_COLUMNS)
+    return newest_rows(kept, ["Id"])
 
 
 def profile_trials(latest: DataFrame) -> DataFrame:

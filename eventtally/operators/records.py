@@ -8,7 +8,9 @@ millions of times collapses map-side and never lands in one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,3 +38,16 @@ def counted_records(df: DataFrame, *cols: str, key: str = "key", value: str = "v
     """
     kept = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
     return distinct_records(kept, *cols)
+
+
+def newest_rows(df: DataFrame, keys: list[str], rank: str = "seq") -> DataFrame:
+    """The rows of ``df`` whose ``rank`` is the largest among the rows with their ``keys``.
+
+    Only keys and ranks are aggregated, in a hash table and before the shuffle;
+    ``max_by`` over text or maps would make Spark sort every row first.  The
+    rows are read twice for it.  Null keys are keys like any other, rows
+    without a rank are left out, and of equal ranks all rows stay.
+    """
+    top = df.groupBy(*[F.col(k).alias(f"__{k}") for k in keys]).agg(F.max(rank).alias("__top"))
+    same = reduce(Column.__and__, [df[k].eqNullSafe(top[f"__{k}"]) for k in keys])
+    return df.join(top, same & (df[rank] == top["__top"]), "left_semi")

@@ -21,6 +21,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventtally.operators.records import newest_rows
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> str:
@@ -74,9 +76,12 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str], order: str =
         log = base.unionByName(log.where(F.col("batch") > F.lit(replaced)))
     if upto is not None:
         log = log.where(F.col("batch") <= F.lit(upto))
-    cols = [c for c in log.columns if c not in keys and c != "batch"]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("__l")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"__l.{c}").alias(c) for c in cols])
+    # One number ranks by ``order`` and then by batch, since a replayed record may be in several.
+    rank = F.col("batch").cast("decimal(38,0)")
+    if order != "batch":
+        rank = F.col(order).cast("decimal(19,0)") * F.lit(10 ** 15).cast("decimal(16,0)") + F.col("batch").cast("decimal(15,0)")
+    return newest_rows(log.withColumn("__rank", rank), keys, "__rank").select(
+        *keys, *[c for c in log.columns if c not in keys and c != "batch"])
 
 
 def compact_changelog(spark: SparkSession, path: str, keys: list[str], order: str = "batch") -> None:

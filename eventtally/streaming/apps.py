@@ -41,6 +41,7 @@ from eventtally.functions.amounts import exact_sum
 from eventtally.functions.numbers import java_double_string, long_string
 from eventtally.functions.tokens import DEFAULT_STOP_WORDS
 from eventtally.operators import metrics, profiles, snapshot, words
+from eventtally.operators.records import distinct_records, newest_rows
 from eventtally.session import checkpoint_dir, new_run_dir
 from eventtally.sinks.writers import (
     latest_batch,
@@ -214,7 +215,7 @@ def start_metrics_snapshot(stream: DataFrame, out: str, trigger: dict | None = N
     lets the largest seq win, so a late row never replaces a newer one.
     """
     return publish(stream, f"{out}/checkpoint", into_changelog(f"{out}/changelog"), "append",
-                   snapshot.metrics_snapshot, trigger)
+                   snapshot.metrics_snapshot, trigger, reuse=True)
 
 
 def read_metrics_snapshot(spark: SparkSession, out: str) -> DataFrame:
@@ -229,11 +230,11 @@ _PROFILE_KEYS = ["Id", "rejected"]
 
 def _newest_profiles(batch: DataFrame) -> DataFrame:
     """Each Id's newest profile of a batch, and its malformed records with their text."""
-    parsed = profiles.parse_profiles(batch.select("seq", "key", "value"))
+    parsed = profiles.parse_profiles(distinct_records(batch, "key", "value"))
     bad = F.col("status") == "malformed"
     kept = parsed.where(bad | F.col("Id").isNotNull()).withColumns(
         {"rejected": F.when(bad, F.col("seq")), "key": F.when(bad, F.col("key")), "value": F.when(bad, F.col("value"))})
-    return snapshot.latest_per_key(kept, _PROFILE_KEYS, ["key", "value", *profiles.PROFILE_COLUMNS[1:]])
+    return newest_rows(kept.select(*_PROFILE_KEYS, "seq", "key", "value", *profiles.PROFILE_COLUMNS[1:]), _PROFILE_KEYS)
 
 
 def start_profile_upserts(stream: DataFrame, out: str, trigger: dict | None = None) -> StreamingQuery:
@@ -242,7 +243,8 @@ def start_profile_upserts(stream: DataFrame, out: str, trigger: dict | None = No
     One parse serves both: :func:`read_profiles` reads the profiles and
     :func:`read_rejected_profiles` the malformed records.
     """
-    return publish(stream, f"{out}/checkpoint", into_changelog(f"{out}/changelog"), "append", _newest_profiles, trigger)
+    return publish(stream, f"{out}/checkpoint", into_changelog(f"{out}/changelog"), "append", _newest_profiles,
+                   trigger, reuse=True)
 
 
 def read_profiles(spark: SparkSession, out: str) -> DataFrame:

@@ -49,3 +49,9 @@ def test_key_variant_udf_runs_on_distinct_keys_only(spark):
     assert udf_at >= 0
     # Below the UDF there is the per-key aggregate, not the raw scan.
     assert "HashAggregate" in plan[udf_at:]
+
+
+@pytest.mark.parametrize("name", ["metrics_snapshot", "changelog_compact", "profile_trials", "profile_products"])
+def test_latest_values_are_found_without_sorting_all_rows(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    assert "SortAggregate" not in plan
