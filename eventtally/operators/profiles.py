@@ -20,7 +20,7 @@ All of it is JVM-side column expressions; nothing is parsed in Python.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,12 +146,10 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
 
     # Typed leaves first, in their own projection: the readability checks and
     # the chosen values then refer to them instead of parsing each leaf twice.
-    for name, kind in SCALAR_FIELDS:
-        for tag, leaf in (("c", _cap(name)), ("l", _low(name))):
-            df = df.withColumn(f"__{tag}_{name}", _typed(leaf, kind))
-    for name in MAP_FIELDS:
-        for tag, leaf in (("c", _cap(name)), ("l", _low(name))):
-            df = df.withColumn(f"__{tag}_{name}", _typed_map(leaf))
+    typed = {name: _typed_map for name in MAP_FIELDS}
+    typed |= {name: partial(_typed, kind=kind) for name, kind in SCALAR_FIELDS}
+    df = df.withColumns({f"__{tag}_{name}": read(leaf(name)) for name, read in typed.items()
+                         for tag, leaf in (("c", _cap), ("l", _low))})
 
     # One JSON object and nothing after it: the readers stop at the end of
     # the first object.  What the pattern does not settle is parsed: wrapped in
@@ -181,8 +179,10 @@ def parse_profiles(records: DataFrame, value: str = "value") -> DataFrame:
         ok = ok & r
     is_null = F.col(value).isNull() | (F.col("__text") == "null")
     status = F.when(is_null, F.lit("null")).when(F.coalesce(ok, F.lit(False)), F.lit("ok")).otherwise(F.lit("malformed"))
-    is_ok = status == "ok"
-    parsed = F.struct(status.alias("status"),
+    # A column of its own: inside the struct below it would be worked out once per field.
+    df = df.withColumn("__status", status)
+    is_ok = F.col("__status") == "ok"
+    parsed = F.struct(F.col("__status").alias("status"),
                       *[F.when(is_ok, columns[n]).alias(n) for n in PROFILE_COLUMNS])
     # The parsed fields come out of a one-element generator: a later filter
     # on them (status, Id) cannot be pushed below a Generate, so it cannot be
