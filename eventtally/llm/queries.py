@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import decontamination, embeddings, mixing, perplexity, personal_data, simhash, toxicity
-from eventtally.llm.tables import materialize, read_table
+from eventtally.llm import (
+    decontamination,
+    embeddings,
+    filter_audit,
+    mixing,
+    perplexity,
+    personal_data,
+    repeated_lines,
+    search,
+    simhash,
+    toxicity,
+)
+from eventtally.llm.tables import broadcast_if_small, materialize, read_table
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +81,28 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(~held_out)
     scores = toxicity.score_toxicity(read_table(spark, folder, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def filter_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove per source, at every step of every order they can run in."""
+    text = F.coalesce("text", F.lit(""))
+    checked = materialize(read_table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"),
+        *[c.alias(name) for name, c in filter_audit.failed_checks(text).items()],
+        F.struct(F.xxhash64(text), F.xxhash64(F.lit(1), text)).alias("digest")))
+    labels = read_table(spark, folder, "labels").groupBy(F.col("doc_id").alias("labelled")).agg(
+        F.max(F.col("quality") == 1).alias("good_lost"), F.max(F.col("toxic") == 1).alias("toxic_lost"))
+    rows = filter_audit.repeats_earlier(checked).withColumnRenamed("repeated", "E")
+    rows = rows.join(broadcast_if_small(materialize(labels)), F.col("doc_id") == F.col("labelled"), "left")
+    return filter_audit.audit_filters(rows, list("ABCDE"), ["good_lost", "toxic_lost"])
+
+
+def lines_kept(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document has and loses because ten documents or more share them, and a digest of the rest."""
+    docs = repeated_lines.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

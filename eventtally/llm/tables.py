@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventtally.session import checkpoint_dir
@@ -16,6 +16,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z lower-cased and every other character as it was."""
+    only_ascii = F.octet_length(text) == F.length(text)  # translate() is far slower than lower()
+    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+
+
 # Whole texts handed to a Python worker at a time.
 TEXTS_PER_BATCH = 500
 _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
