@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventtally.llm import perplexity as pp
 from eventtally.llm.tables import materialize
@@ -56,12 +57,15 @@ def made_texts(n, seed=1, lang="en"):
 def test_log_probabilities_match_the_definition(spark, shard_grams):
     texts = made_texts(30) + made_texts(10, lang="fr") + ["", None, "x"]
     other = [(i, t, "en", None, None) for i, t in enumerate(made_texts(5, 2) + ["", None, "ZZZ %% été", "a"])]
-    model = pp.kneser_ney(pp.gram_counts(spark.createDataFrame([(t,) for t in texts], "text string")))
-    got = pp.log_probabilities(spark.createDataFrame(other, SCHEMA), model, shard_grams).collect()
-    plain = PlainModel(texts)
+    learned = [(0, t) for t in texts] + [(1, t) for t in texts[::3]]
+    model = pp.kneser_ney(pp.gram_counts(spark.createDataFrame(learned, "model int, text string")))
+    docs = spark.createDataFrame(other + other[:1], SCHEMA).withColumn("model", (F.col("doc_id") % 2).cast("int"))
+    got = pp.log_probabilities(docs, model, shard_grams).collect()
+    plain = {0: PlainModel(texts), 1: PlainModel(texts[::3])}
+    assert len(got) == len(other)
     assert {r.doc_id: r.n_bytes for r in got} == {i: len((t or "").encode()) for i, t, *_ in other}
     for r in got:
-        assert r.log_p == pytest.approx(plain.log_p(other[r.doc_id][1]), rel=1e-5)
+        assert r.log_p == pytest.approx(plain[r.doc_id % 2].log_p(other[r.doc_id][1]), rel=1e-5)
 
 
 def test_pieces_cover_long_texts_whole(monkeypatch):
@@ -98,6 +102,15 @@ def test_clean_text_stays_whether_or_not_the_model_saw_it(spark):
     assert not kept & {r[0] for r in junk}
 
 
+def test_rows_without_an_id_are_judged_one_by_one(spark):
+    clean = [(i, t, "en", None, None) for i, t in enumerate(made_texts(100))]
+    odd = [(None, "the old river flows", "en", None, None), (None, "#$%& 0123" * 40, "en", None, None), (3, "#$%& 0123" * 50, "en", None, None)]
+    docs = spark.createDataFrame(clean + odd, SCHEMA)
+    trusted = spark.createDataFrame([(i,) for i in range(10, 100)], "doc_id long")
+    kept = {(r.doc_id, r.text) for r in pp.drop_low_quality(docs, trusted).collect()}
+    assert [o[:2] in kept for o in odd] == [True, False, False] and clean[3][:2] in kept
+
+
 def test_no_trusted_text_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a", "en", None, None)], SCHEMA)
     none = spark.createDataFrame([], "doc_id long")
