@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventtally.functions.numbers import java_double_string, long_string
 from eventtally.functions.tokens import DEFAULT_STOP_WORDS
-from eventtally.operators import audits, history, journeys, metrics, profiles, snapshot, words
+from eventtally.operators import audits, history, journeys, metrics, participants, profiles, snapshot, words
 from eventtally.operators.records import counted_records, distinct_records
 from eventtally.session import new_run_dir
 from eventtally.sinks.writers import write_lines_by_metric, write_table
@@ -160,8 +160,42 @@ def returning_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journeys.returning_participants(both[0].unionByName(both[1]))
 
 
+def usage_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each participant's visits to the bot, which end after 30 idle minutes."""
+    commands = _topic(spark, tables_dir, COMMANDS)
+    return participants.usage_sessions(commands, history.seq_splits(commands))
+
+
+def menu_funnel(spark: SparkSession, tables_dir: str, steps: tuple[str, ...] = participants.FUNNEL) -> DataFrame:
+    """How many participants get through a series of commands in order, and where the others stop."""
+    return participants.menu_funnel(_topic(spark, tables_dir, COMMANDS), steps)
+
+
+def profile_at_command(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each command with the balance and menu that its sender had at the time."""
+    return participants.profile_at_command(_topic(spark, tables_dir, COMMANDS), _profiles_raw(spark, tables_dir))
+
+
+def participants_any_period(spark: SparkSession, tables_dir: str, pairs: list | None = None,
+                            out_dir: str | None = None) -> DataFrame:
+    """Different participants of any two ranges of days, and of both; by default of every two months.
+
+    One small summary per day is written; the answers come from these alone.
+    """
+    out = _out(spark, out_dir, "participants") + "/daily"
+    both = [_topic(spark, tables_dir, t).select("key", "value", "recv_at") for t in (COMMANDS, ACTIVITIES)]
+    write_table(participants.daily_participants(both[0].unionByName(both[1])), out)
+    daily = spark.read.parquet(out)
+    return participants.participants_in_ranges(daily, participants.month_pairs(daily) if pairs is None else pairs)
+
+
 # --- amounts ---------------------------------------------------------------
 
+def amount_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The median and the 99th percentile of the amounts per kind and week."""
+    return participants.amount_percentiles(_topic(spark, tables_dir, AMOUNTS))
+
+
 def _amount_records(spark, tables_dir):
     # The amount topic never repeats a seq, so every row is a record as it is.
     return _topic(spark, tables_dir, AMOUNTS).where("key is not null and value is not null").select("seq", "key", "value")

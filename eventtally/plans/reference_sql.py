@@ -352,3 +352,21 @@ SELECT d.topic, d.key, d.day, arg_max(r.value, r.seq) AS value, count(*) FILTER
 FROM days d JOIN records r ON r.topic = d.topic AND r.key = d.key AND r.day <= d.day
 GROUP BY d.topic, d.key, d.day
 """
+
+USAGE_SESSIONS_SQL = f"""
+WITH sent AS (SELECT DISTINCT seq, value AS sender, recv_at FROM command_log WHERE key IS NOT NULL AND {_CHAT_ID}),
+marked AS (SELECT *, coalesce(recv_at - lag(recv_at) OVER (PARTITION BY sender ORDER BY seq) >= INTERVAL 30 MINUTE, true) AS begins
+           FROM sent),
+visits AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY sender ORDER BY seq) AS visit FROM marked)
+SELECT sender, min(recv_at) AS started_at, max(recv_at) AS ended_at, count(*) AS commands
+FROM visits GROUP BY sender, visit
+"""
+
+MENU_FUNNEL_SQL = f"""
+WITH sent AS (SELECT seq, key, value FROM command_log WHERE {_CHAT_ID}),
+first AS (SELECT value, min(seq) AS reached FROM sent WHERE key = 'Главное меню' GROUP BY value),
+second AS (SELECT value, min(seq) AS reached FROM sent JOIN first USING (value) WHERE key = 'Лавка' AND seq > reached GROUP BY value),
+third AS (SELECT value, min(seq) AS reached FROM sent JOIN second USING (value) WHERE key = 'Купить Кружку' AND seq > reached GROUP BY value)
+SELECT CAST(1 AS INTEGER) AS step, 'Главное меню' AS command, count(*) AS users FROM first
+UNION ALL SELECT 2, 'Лавка', count(*) FROM second UNION ALL SELECT 3, 'Купить Кружку', count(*) FROM third
+"""

@@ -47,6 +47,8 @@ CASES = [
     ("returning_participants", jobs.returning_participants, sql.RETURNING_PARTICIPANTS_SQL),
     ("activity_counts_across_restarts", jobs.activity_counts_across_restarts, sql.ACTIVITY_COUNTS_ACROSS_RESTARTS_SQL),
     ("metric_history_daily", jobs.metric_history_daily, sql.METRIC_HISTORY_DAILY_SQL),
+    ("usage_sessions", jobs.usage_sessions, sql.USAGE_SESSIONS_SQL),
+    ("menu_funnel", jobs.menu_funnel, sql.MENU_FUNNEL_SQL),
 ]
 
 
