@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm.tables import BROADCAST_ROWS, broadcast_if_small, lower_ascii, materialize
+from eventtally.llm.tables import broadcast_if_small, lower_ascii, materialize
 from eventtally.session import new_run_dir
 from eventtally.sinks.writers import read_if_written
 
@@ -125,9 +125,8 @@ def drop_lines(docs: DataFrame, frequent: DataFrame, min_chars: int = 1) -> Data
     hits = lines.join(frequent, (F.col("line") == F.col("f")) & (F.col("line2") == F.col("f2")), "left_semi")
     places = materialize(hits.groupBy(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"))
                          .agg(F.sort_array(F.collect_set("at")).alias("__at")))
-    if (places.agg(F.sum(F.size("__at") + 4)).first()[0] or 0) <= BROADCAST_ROWS:
-        places = F.broadcast(places)
-    rows = docs.join(places, docs["doc_id"].eqNullSafe(places["__id"]) & (F.xxhash64(docs["text"]) == places["__key"]), "left")
+    # Most documents may have such a line, so both sides are shuffled; the hint spares the texts a sort.
+    rows = docs.join(places.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(places["__id"]) & (F.xxhash64(docs["text"]) == places["__key"]), "left")
     rows = rows.withColumn("__lines", split_lines(docs["text"]))
     # What lies between one dropped line and the next stays.
     ends = F.concat("__at", F.array(F.size("__lines")))
