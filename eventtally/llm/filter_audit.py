@@ -134,7 +134,7 @@ def repeats_earlier(docs: DataFrame) -> DataFrame:
     return joined.select(*docs.columns, F.coalesce(F.col("doc_id") > F.col("__first"), F.lit(False)).alias("repeated"))
 
 
-def failed_checks(text: Column) -> dict[str, Column]:
+def text_failures(text: Column) -> dict[str, Column]:
     """Four usual checks that a text can fail; a null text is empty.
 
     ``A``: fewer than 200 words.  ``B``: fewer than half of the words differ.

@@ -88,7 +88,7 @@ def filter_removals(spark: SparkSession, folder: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     checked = materialize(read_table(spark, folder, "documents").select(
         "doc_id", F.coalesce("source", F.lit("")).alias("part"),
-        *[c.alias(name) for name, c in filter_audit.failed_checks(text).items()],
+        *[c.alias(name) for name, c in filter_audit.text_failures(text).items()],
         F.struct(F.xxhash64(text), F.xxhash64(F.lit(1), text)).alias("digest")))
     labels = read_table(spark, folder, "labels").groupBy(F.col("doc_id").alias("labelled")).agg(
         F.max(F.col("quality") == 1).alias("good_lost"), F.max(F.col("toxic") == 1).alias("toxic_lost"))

@@ -57,3 +57,19 @@ def test_nearest_directory_above_is_inherited(spark):
 
 def test_empty_table(spark):
     assert lic.scan_licenses(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_usual_notices_are_named(spark):
+    """Notices as they stand in public source files, alone or in a comment above code."""
+    gpl = ["# This program is free software: you can redistribute it and/or modify", "# it under the terms of the GNU General Public License as published by",
+           "# the Free Software Foundation, either version 3 of the License, or", "# (at your option) any later version."]
+    mit = ["Permission is hereby granted, free of charge, to any person obtaining a copy", 'of this software and associated documentation files (the "Software"), to deal',
+           "in the Software without restriction, including without limitation the rights", "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"]
+    want = {"# SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+            "/* SPDX-License-Identifier: LGPL-2.1-only */": "LGPL-2.1", "This project is licensed under the MIT license": "MIT",
+            "Mozilla Public License Version 2.0": "MPL-2.0", "GNU GENERAL PUBLIC LICENSE": "GPL-1.0-or-later",
+            "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": "GPL-3.0", "#!/bin/sh\n#\n" + "\n".join(gpl) + "\n#\nset -e": "GPL-3.0",
+            "\n".join(mit): "MIT", "SPDX-License-Identifier: Made-Up-9": None, "The driver's license was lost.": None}
+    files = spark.createDataFrame([(i, f"d{i}/x.txt", t) for i, t in enumerate(want)], "doc_id long, path string, text string")
+    got = {r.doc_id: r.license for r in lic.scan_licenses(files).collect()}
+    assert [(t, got[i]) for i, t in enumerate(want)] == list(want.items())
