@@ -7,8 +7,8 @@ import pytest
 from eventtally.__main__ import JOBS
 from tests.helpers import TABLES, data_dir
 
-# Jobs whose result is one row per source or one total even on empty input.
-ONE_ROW_PER_SOURCE = {"null_record_audit", "send_delay_audit", "command_total"}
+# Jobs whose result is one row per source or step, or one total, even on empty input.
+ONE_ROW_PER_SOURCE = {"null_record_audit", "send_delay_audit", "command_total", "menu_funnel"}
 
 
 @pytest.fixture(scope="module")
