@@ -17,13 +17,13 @@ import inspect
 import sys
 
 from eventtally.plans import jobs
-from eventtally.streaming import apps
+from eventtally.streaming import apps, products
 
 # Jobs by name: every public function of (spark, tables_dir) in the plans and
 # the streaming runs over stored tables.
 JOBS = {
     name: fn
-    for module in (jobs, apps)
+    for module in (jobs, apps, products)
     for name, fn in inspect.getmembers(module, inspect.isfunction)
     if fn.__module__ == module.__name__ and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]

@@ -9,6 +9,7 @@ bounded size that merge.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from eventtally.functions.amounts import strict_long
 from eventtally.operators import history, profiles
 from eventtally.operators.journeys import CHAT_ID, utc_day, with_neighbour
-from eventtally.operators.records import counted_records, distinct_records
+from eventtally.operators.records import counted_records, distinct_records, newest_rows
 
 IDLE_MINUTES = 30
 FUNNEL = ("Главное меню", "Лавка", "Купить Кружку")
@@ -139,3 +140,37 @@ def participants_in_ranges(daily: DataFrame, pairs: list[tuple[dt.date, ...]]) -
     found = {"users_a": F.col("a"), "users_b": F.col("b"), "users_either": either, "users_both": F.theta_intersection("a", "b")}
     return asked.select("from_a", "to_a", "from_b", "to_b",
                         *[F.coalesce(F.theta_sketch_estimate(c), none).alias(n) for n, c in found.items()])
+
+
+def participant_overview(commands: DataFrame, activities: DataFrame, profiles_now: DataFrame) -> DataFrame:
+    """One row per chat id found in a log or a current profile, with all that is known about it.
+
+    Returned are ``chat_id, commands, activities, first_at, last_at, Id, Menu,
+    AmountOfMoney``.  Log records count if they have a key and a chat id as value.
+    Profiles without a ChatId (0) are left out; of several with the same one, the
+    newest counts.  ``profiles_now`` has one profile per Id and is read twice.
+    """
+    def sent(records: DataFrame, is_command: bool) -> DataFrame:
+        chat = records.where(F.col("key").isNotNull() & F.col("value").rlike(CHAT_ID))
+        return distinct_records(chat, "value", "recv_at").withColumn("is_command", F.lit(is_command))
+
+    logged = sent(commands, True).unionByName(sent(activities, False)).groupBy(F.col("value").alias("chat_id")).agg(
+        F.count_if("is_command").alias("commands"), F.count_if(~F.col("is_command")).alias("activities"),
+        F.min("recv_at").alias("first_at"), F.max("recv_at").alias("last_at"))
+    known = newest_rows(profiles_now.where("ChatId != 0").select("seq", "ChatId", "Id", "Menu", "AmountOfMoney"), ["ChatId"])
+    known = known.select(F.col("ChatId").cast("string").alias("chat_id"), "Id", "Menu", "AmountOfMoney")
+    return logged.join(known, "chat_id", "full").fillna(0, ["commands", "activities"])
+
+
+def without_participants(records: DataFrame, chat_ids: list[str]) -> DataFrame:
+    """``records`` without those whose key or value names one of ``chat_ids``; all columns stay.
+
+    A text names a chat id if it holds it as a whole number: no digit or ``-``
+    right before it and no digit right after it.  So ``u17`` and any JSON text with
+    17 in it name 17, but ``-17`` and ``170`` do not.  A null names nobody.
+    """
+    if wrong := [c for c in chat_ids if not re.fullmatch("-?[0-9]+", c)]:
+        raise ValueError(f"not chat ids: {wrong}")
+    numbers = lambda text: F.regexp_extract_all(text, F.lit("(?<![0-9-])-?[0-9]+"), F.lit(0))
+    named = [F.coalesce(F.exists(numbers(F.col(c)), lambda n: n.isin(chat_ids)), F.lit(False)) for c in ("key", "value")]
+    return records.where(~(named[0] | named[1])) if chat_ids else records

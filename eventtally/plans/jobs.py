@@ -10,6 +10,7 @@ folder (see :mod:`eventtally.session`).  The logic lives in
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,6 +190,32 @@ def participants_any_period(spark: SparkSession, tables_dir: str, pairs: list |
     return participants.participants_in_ranges(daily, participants.month_pairs(daily) if pairs is None else pairs)
 
 
+def participant_overview(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Everything known about each participant in one row: contacts, commands, activities, menu, balance.
+
+    The current profiles are written as a table first, since they are read twice.
+    """
+    logs = [_topic(spark, tables_dir, t) for t in (COMMANDS, ACTIVITIES)]
+    return participants.participant_overview(*logs, profile_latest(spark, tables_dir, out_dir))
+
+
+def participant_erasure(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        chat_ids: tuple[str, ...] = ("100000001", "100000002", "100000003")) -> DataFrame:
+    """Rewrite the stored records without the given participants; returns the records left.
+
+    The four tables are written with all their columns to a new folder, laid out
+    like ``tables_dir``, so every job can read it in its place.  The old folder is
+    not touched: switch to the new one, then delete the old one with its erased
+    records.  A run that was interrupted is repeated into another new folder.
+    """
+    out = _out(spark, out_dir, "participant_erasure") + "/store"
+    left = []
+    for name in (COMMANDS, ACTIVITIES, LINES, PROFILES):
+        write_table(participants.without_participants(read_table(spark, tables_dir, name), list(chat_ids)), f"{out}/{name}.parquet")
+        left.append(distinct_records(_topic(spark, out, name), "key", "value").withColumn("source", F.lit(name)))
+    return reduce(DataFrame.unionByName, left).select("source", "seq", "key", "value")
+
+
 # --- amounts ---------------------------------------------------------------
 
 def amount_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -370,3 +370,9 @@ third AS (SELECT value, min(seq) AS reached FROM sent JOIN second USING (value)
 SELECT CAST(1 AS INTEGER) AS step, 'Главное меню' AS command, count(*) AS users FROM first
 UNION ALL SELECT 2, 'Лавка', count(*) FROM second UNION ALL SELECT 3, 'Купить Кружку', count(*) FROM third
 """
+
+_ERASED = "(^|[^0-9-])(100000001|100000002|100000003)([^0-9]|$)"
+PARTICIPANT_ERASURE_SQL = " UNION ALL ".join(f"""
+SELECT DISTINCT '{t}' AS source, seq, key, value FROM {t}
+WHERE NOT regexp_matches(coalesce(key, ''), '{_ERASED}') AND NOT regexp_matches(coalesce(value, ''), '{_ERASED}')
+""" for t in ("command_log", "activity_log", "chat_lines", "profile_records"))

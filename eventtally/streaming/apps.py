@@ -304,7 +304,7 @@ def read_metric_changelogs(spark: SparkSession, out: str, topics: tuple = METRIC
 
 # --- runs over a folder of tables ----------------------------------------------
 
-def _run(starter: Callable[[], StreamingQuery | list[StreamingQuery]], runs: int = 2) -> None:
+def run_to_end(starter: Callable[[], StreamingQuery | list[StreamingQuery]], runs: int = 2) -> None:
     """Start, run to the end of the input, stop; ``runs`` times from one checkpoint.
 
     If one query of an application fails, the others are stopped.
@@ -326,59 +326,60 @@ def _published(spark: SparkSession, read: Callable[[], DataFrame], schema: str)
     return spark.createDataFrame([], schema) if found is None else found
 
 
-def _prepared(spark: SparkSession, name: str) -> str:
+def prepared(spark: SparkSession, name: str) -> str:
+    """A new folder for a run's output, in a session that has its checkpoint folder."""
     checkpoint_dir(spark)
     return new_run_dir(spark, name)
 
 
 def command_share_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Command shares kept current over the command topic, resuming after a stop."""
-    out = _prepared(spark, "command_share_stream")
+    out = prepared(spark, "command_share_stream")
     stream = read_table_stream(spark, tables_dir, "command_log", max_files_per_trigger=max_files_per_trigger)
-    _run(lambda: start_command_shares(stream, out))
+    run_to_end(lambda: start_command_shares(stream, out))
     return read_command_shares(spark, out)
 
 
 def keyed_average_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keyed averages kept current over the amount topic; invalid amounts quarantined."""
-    out = _prepared(spark, "keyed_average_stream")
+    out = prepared(spark, "keyed_average_stream")
     stream = read_table_stream(spark, tables_dir, "amount_log", max_files_per_trigger=max_files_per_trigger)
-    _run(lambda: start_keyed_averages(stream, out))
+    run_to_end(lambda: start_keyed_averages(stream, out))
     return _published(spark, lambda: read_changelog(spark, f"{out}/changelog", ["key"]).select(
         "key", "sum", "count", "mean"), "key string, sum bigint, count bigint, mean double")
 
 
 def activity_counts_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Activity counters kept current over the activity topic, resuming after a stop."""
-    out = _prepared(spark, "activity_counts_stream")
+    out = prepared(spark, "activity_counts_stream")
     stream = read_table_stream(spark, tables_dir, "activity_log", max_files_per_trigger=max_files_per_trigger)
-    _run(lambda: start_activity_counts(stream, out))
+    run_to_end(lambda: start_activity_counts(stream, out))
     return _published(spark, lambda: read_changelog(spark, f"{out}/changelog", ["key"]).select("key", "count"),
                       "key string, count bigint")
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Word counts kept current over the line topic, resuming after a stop."""
-    out = _prepared(spark, "word_count_stream")
+    out = prepared(spark, "word_count_stream")
     stream = read_table_stream(spark, tables_dir, "chat_lines", max_files_per_trigger=max_files_per_trigger)
-    _run(lambda: start_word_counts(stream, out))
+    run_to_end(lambda: start_word_counts(stream, out))
     return _published(spark, lambda: read_changelog(spark, f"{out}/changelog", ["word"]).select("word", "count"),
                       "word string, count bigint")
 
 
 def metrics_snapshot_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest value per metric and key kept current from the changelog stream."""
-    out = _prepared(spark, "metrics_snapshot_stream")
+    out = prepared(spark, "metrics_snapshot_stream")
     stream = read_table_stream(spark, tables_dir, "metric_updates", CHANGELOG_SCHEMA, max_files_per_trigger)
-    _run(lambda: start_metrics_snapshot(stream, out))
+    run_to_end(lambda: start_metrics_snapshot(stream, out))
     return read_metrics_snapshot(spark, out)
 
 
 def profile_upsert_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Profiles kept current from the profile topic, upserted by Id."""
-    out = _prepared(spark, "profile_upsert_stream")
+    out = prepared(spark, "profile_upsert_stream")
     stream = read_table_stream(spark, tables_dir, "profile_records", PROFILE_SCHEMA, max_files_per_trigger)
-    _run(lambda: start_profile_upserts(stream, out))
+    run_to_end(lambda: start_profile_upserts(stream, out))
     return read_profiles(spark, out)
 
 
@@ -389,17 +390,17 @@ def _metric_topics(spark: SparkSession, tables_dir: str, max_files_per_trigger:
 
 def metric_changelogs_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Shares, averages and counters computed side by side, each as a changelog."""
-    out = _prepared(spark, "metric_changelogs_stream")
+    out = prepared(spark, "metric_changelogs_stream")
     topics = _metric_topics(spark, tables_dir, max_files_per_trigger)
-    _run(lambda: start_metric_changelogs(*topics, out))
+    run_to_end(lambda: start_metric_changelogs(*topics, out))
     return read_metric_changelogs(spark, out)
 
 
 def live_metrics_report(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The report and its text export, built only from what the metrics application published."""
-    out = _prepared(spark, "live_metrics_report")
+    out = prepared(spark, "live_metrics_report")
     topics = _metric_topics(spark, tables_dir, max_files_per_trigger)
-    _run(lambda: start_metric_changelogs(*topics, out))
+    run_to_end(lambda: start_metric_changelogs(*topics, out))
     current = read_metric_changelogs(spark, out)
     write_lines_by_metric(snapshot.export_lines(current), f"{out}/export")
     return snapshot.report_lines(*snapshot.snapshot_values(current))
@@ -412,7 +413,7 @@ def output_topics_publish(spark: SparkSession, tables_dir: str, send: Sender | N
     Without ``send``, folders stand in for the topics.  A caller's ``send`` gets
     every record beside them.
     """
-    out = _prepared(spark, "output_topics_publish")
+    out = prepared(spark, "output_topics_publish")
     keep = send_to_folder(out)
 
     def send_and_keep(records: DataFrame, topic: str, batch_id: int) -> None:
@@ -422,6 +423,6 @@ def output_topics_publish(spark: SparkSession, tables_dir: str, send: Sender | N
 
     topics = _metric_topics(spark, tables_dir, max_files_per_trigger)
     lines = read_table_stream(spark, tables_dir, "chat_lines", max_files_per_trigger=max_files_per_trigger)
-    _run(lambda: start_metric_changelogs(*topics, out, send=send_and_keep)
+    run_to_end(lambda: start_metric_changelogs(*topics, out, send=send_and_keep)
          + [start_word_count_records(lines, out, send=send_and_keep)])
     return read_metric_changelogs(spark, out, (*METRIC_TOPICS, WORDCOUNT_TOPIC))

@@ -49,6 +49,7 @@ CASES = [
     ("metric_history_daily", jobs.metric_history_daily, sql.METRIC_HISTORY_DAILY_SQL),
     ("usage_sessions", jobs.usage_sessions, sql.USAGE_SESSIONS_SQL),
     ("menu_funnel", jobs.menu_funnel, sql.MENU_FUNNEL_SQL),
+    ("participant_erasure", jobs.participant_erasure, sql.PARTICIPANT_ERASURE_SQL),
 ]
 
 

@@ -159,7 +159,7 @@ def test_a_failing_query_stops_its_siblings(spark, scratch_dir):
         raise ValueError("unreachable broker")
 
     with pytest.raises(Exception, match="unreachable broker"):
-        apps._run(lambda: apps.start_metric_changelogs(stream, stream, stream, os.path.join(scratch_dir, "out"), send=fail))
+        apps.run_to_end(lambda: apps.start_metric_changelogs(stream, stream, stream, os.path.join(scratch_dir, "out"), send=fail))
     assert spark.streams.active == []
 
 
