@@ -1,7 +1,8 @@
 """Documents and their token counts in flat token files without an index.
 
 Such a file is nothing but token ids in a row; a separator id ends each document.
-Files are read as blocks of fixed size that know nothing of documents.  Each
+Files are read as blocks of fixed size that know nothing of documents, each by
+the task that searches it.  Each
 block is searched for separators as one array.  Where a document begins follows
 from the last separator before it, which may lie many blocks back: a prefix scan
 over one small row per block carries it, and the number of documents so far.
@@ -14,6 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,15 +26,57 @@ from eventtally.llm.tables import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 22
+BLOCKS_PER_TASK = 32
+# Blocks handed to a Python worker at a time.
+BLOCKS_PER_BATCH = 8
 
 
-def read_token_files(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Token files as ``(file, block, data)`` rows; a file may have up to 2 GB, as Spark reads it whole."""
-    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(block_bytes))
-    return (spark.read.format("binaryFile").load(path)
-            .select(F.col("path").alias("file"), "content", F.posexplode(starts).alias("block", "at"))
-            .select("file", F.col("block").cast("long").alias("block"),
-                    F.expr(f"substring(content, int(at) + 1, {block_bytes})").alias("data")))
+FOUND = "file string, block long, size long, ends array<long>"
+
+
+def open_file(path: str) -> pyarrow.NativeFile:
+    """A file of a folder that all executors reach, open for reading at any place."""
+    if path.startswith("file:"):  # as Spark writes it, with signs that a URI would escape
+        return fs.LocalFileSystem().open_input_file("/" + path[5:].lstrip("/"))
+    files, name = fs.FileSystem.from_uri(path)
+    return files.open_input_file(name)
+
+
+def separators_in_files(spark: SparkSession, path: str, separator: int, dtype: str, block_bytes: int) -> DataFrame:
+    """``FOUND`` rows of the token files in ``path``, read range by range.
+
+    Spark only lists the files.  Each range is a row of its own, and the tasks that
+    get the rows read nothing but their ranges, so one huge file is shared by
+    many tasks and no token leaves the task that reads it.
+    """
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+              .select(F.col("path").alias("file"), "length"))
+    starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(block_bytes).cast("long"))
+    tasks = (listed.agg(F.sum("length")).first()[0] or 0) // (BLOCKS_PER_TASK * block_bytes)
+    ranges = listed.select("file", F.posexplode(starts).alias("block", "at")).repartition(
+        max(tasks, spark.sparkContext.defaultParallelism), "file", "block")
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file, block, at in zip(batch.file, batch.block, batch["at"]):
+                with open_file(file) as f:
+                    f.seek(at)
+                    tokens = np.frombuffer(f.read(block_bytes), dtype)
+                yield pd.DataFrame({"file": [file], "block": [block], "size": [len(tokens)],
+                                    "ends": [np.flatnonzero(tokens == separator)]})
+
+    return ranges.mapInPandas(search, FOUND)
+
+
+def count_file_tokens(spark: SparkSession, path: str, separator: int, dtype: str = "<u2",
+                      block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``(file, document, start, tokens)`` for every document of the token files in a folder, of any size.
+
+    The columns are those of :func:`count_tokens`, ``file`` being the whole path.
+    The folder must be one that PyArrow's file systems open too, such as a shared
+    mount, HDFS or S3.  ``block_bytes`` is a multiple of a token's size.
+    """
+    return documents_between(materialize(separators_in_files(spark, path, separator, dtype, block_bytes)))
 
 
 def count_tokens(blocks: DataFrame, separator: int, dtype: str = "<u2") -> DataFrame:
@@ -50,8 +95,12 @@ def count_tokens(blocks: DataFrame, separator: int, dtype: str = "<u2") -> DataF
             yield pd.DataFrame({"file": batch.file, "block": batch.block, "size": [len(t) for t in tokens],
                                 "ends": [np.flatnonzero(t == separator) for t in tokens]})
 
-    found = materialize(blocks.select("file", "block", "data").mapInPandas(
-        search, "file string, block long, size long, ends array<long>").dropDuplicates(["file", "block"]))
+    found = blocks.select("file", "block", "data").mapInPandas(search, FOUND)
+    return documents_between(materialize(found.dropDuplicates(["file", "block"]), BLOCKS_PER_BATCH))
+
+
+def documents_between(found: DataFrame) -> DataFrame:
+    """The documents between the separators of all blocks; ``found`` has ``FOUND`` columns and each block once."""
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     marks = found.select("file", "block", "size", F.size("ends").alias("n"),
                          F.try_element_at("ends", F.lit(-1)).alias("last"))

@@ -28,11 +28,24 @@ def test_flat_files_are_counted(spark, scratch_dir):
     for name, tokens in files.items():
         np.array(tokens, "<u2").tofile(os.path.join(scratch_dir, name))
     got = {name: [] for name in files}
-    for r in tf.count_tokens(tf.read_token_files(spark, scratch_dir, block_bytes=64), separator=9).collect():
+    for r in tf.count_file_tokens(spark, scratch_dir, separator=9, block_bytes=64).collect():
         got[os.path.basename(r.file)].append((r.document, r.start, r.tokens))
     assert {f: sorted(rows) for f, rows in got.items()} == {f: plain_count(t) for f, t in files.items()}
 
 
+def test_a_file_beyond_two_gigabytes(spark, scratch_dir):
+    """Made-up tokens with holes on disk: zeros, three separators, and a document over several ranges."""
+    path, size, ends = os.path.join(scratch_dir, "large file %20"), (5 << 29) + 6, [1 << 20, (1 << 30) + 5, (1 << 30) + 6]
+    with open(path, "wb") as f:
+        for end in ends:
+            f.seek(2 * end)
+            f.write(b"\x09\x00")
+        f.truncate(size)
+    got = tf.count_file_tokens(spark, scratch_dir, separator=9).orderBy("document").collect()
+    starts = [0] + [e + 1 for e in ends]
+    assert [(r.start, r.tokens) for r in got] == [(a, b - a) for a, b in zip(starts, ends + [size // 2])]
+
+
 def test_odd_blocks(spark):
     schema = "file string, block long, data binary, size string, ends string"
     data = lambda *t: bytearray(np.array(t, "<u2").tobytes())
