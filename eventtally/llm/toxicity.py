@@ -66,8 +66,8 @@ def character_model(docs: DataFrame) -> np.ndarray:
                     gram, n = np.unique(((s[:-3] * SIGNS + s[1:-2]) * SIGNS + s[2:-1]) * SIGNS + s[3:], return_counts=True)
                     yield pd.DataFrame({"gram": gram, "n": n})
 
-    counts = (docs.select("text").mapInPandas(count, "gram long, n long")
-              .groupBy("gram").agg(F.sum("n").alias("n")).toArrow())
+    counts = materialize(docs.select("text").mapInPandas(count, "gram long, n long")
+                         .groupBy("gram").agg(F.sum("n").alias("n")), TEXTS_PER_BATCH).toArrow()
     table = np.zeros(SIGNS ** 4)
     table[counts["gram"].to_numpy()] = counts["n"].to_numpy()
     p = np.full(SIGNS, 1 / SIGNS)  # each order leans on the next shorter one
@@ -160,8 +160,8 @@ def _learn(docs: DataFrame, labels: DataFrame, model, seed: int) -> tuple[dict[s
         return spark.sparkContext.broadcast(set(rows.select("signal").toArrow()["signal"].to_pylist()))
 
     # Only what several toxic documents have can tell, which leaves little to count in the others.
-    possible = chosen(sample.where("label > 0").mapInPandas(count, "signal string, n long")
-                      .groupBy("signal").agg(F.sum("n").alias("n")).where("n >= 3"))
+    possible = chosen(materialize(sample.where("label > 0").mapInPandas(count, "signal string, n long")
+                                  .groupBy("signal").agg(F.sum("n").alias("n")).where("n >= 3"), TEXTS_PER_BATCH))
 
     def look_for(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         read = make_reader(model.value)
@@ -217,4 +217,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, seed: int = 5) -> DataFra
                 total.append(intercept + sum(w[s] for k, w in known.items() for s in {x[:k] for x in words} & w.keys()))
             yield pd.DataFrame({"doc_id": batch.doc_id, "score": 1 / (1 + np.exp(-np.clip(total, -30, 30)))})
 
-    return docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double")
+    return materialize(docs.select("doc_id", "text").mapInPandas(score, "doc_id long, score double"), TEXTS_PER_BATCH)
