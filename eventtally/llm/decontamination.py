@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventtally.llm.tables import materialize, without_ids
+from eventtally.llm.tables import materialize, row_key, without_rows
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # ASCII letters and digits, and everything beyond ASCII (after lower-casing).
@@ -87,9 +87,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, ngram: int = 10,
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, ngram: int = 10) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window."""
-    hit = find_contamination(docs, benchmark, ngram).where(F.size("hit_words") > 0)
-    return without_ids(docs, hit.select("doc_id"))
+    """``docs`` without the documents that hold a benchmark window.
+
+    Each row is judged by its own text, also where ids repeat or are missing.
+    """
+    hit = find_contamination(docs.select(row_key(docs).alias("doc_id"), "text"), benchmark, ngram)
+    return without_rows(docs, hit.where(F.size("hit_words") > 0).select(F.col("doc_id").alias("key")))
 
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, ngram: int = 10) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventtally.llm.links import connected_components, star_links
-from eventtally.llm.tables import TEXTS_PER_BATCH, materialize, without_ids
+from eventtally.llm.tables import TEXTS_PER_BATCH, materialize, row_key, without_rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -139,6 +139,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with one document per group of near duplicates, the one of the smallest id."""
-    groups = near_duplicates(docs, shingle, radius)
-    return without_ids(docs, groups.where("doc_id != component_id").select("doc_id"))
+    """``docs`` with one document per group of near duplicates, the one of the smallest id.
+
+    Rows are told apart by id and text.  Rows without an id stay only where no
+    document of their group has one, and of rows equal in both, one stays.
+    """
+    keyed = docs.select(row_key(docs).alias("doc_id"), "text")
+    prints = materialize(fingerprints(keyed, shingle), TEXTS_PER_BATCH)
+    classes = materialize(prints.select("fingerprint", F.col("fingerprint").alias("item")).distinct())
+    found = connected_components(close_pairs(classes, radius))
+    rows = prints.groupBy(F.col("doc_id").alias("key"), "fingerprint").agg(F.count(F.lit(1)).alias("copies"))
+    rows = materialize(rows.join(found, rows["fingerprint"] == found["node"], "left")
+                       .select("key", "copies", F.coalesce("component", "fingerprint").alias("group")))
+    rank = F.struct(F.col("key.doc_id").isNull(), F.col("key"))
+    first = rows.groupBy(F.col("group").alias("of")).agg(F.min(rank)["key"].alias("first"))
+    # Most documents are alone in their group and need no entry in the list.
+    listed = materialize(rows.join(first, rows["group"] == first["of"])
+                         .select("key", "copies", F.col("key").eqNullSafe(F.col("first")).alias("stays"))
+                         .where("copies > 1 or not stays"))
+    kept = without_rows(docs, listed)
+    repeated = listed.where("stays").select(F.col("key.doc_id").alias("__id"), F.col("key.text_key").alias("__key"))
+    if repeated.isEmpty():
+        return kept
+    same = docs["doc_id"].eqNullSafe(repeated["__id"]) & (F.xxhash64(docs["text"]) == repeated["__key"])
+    return kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

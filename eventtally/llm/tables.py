@@ -57,11 +57,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows whose id is in the one-column table ``ids``.
+def row_key(docs: DataFrame) -> Column:
+    """What tells a document's row from others: its id together with a hash of its text."""
+    return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_key"))
+
+
+def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose :func:`row_key` is in the column ``key`` of ``keys``.
 
     Null ids match null ids.  The texts stay where they are as long as the list
     is short enough to broadcast.
     """
-    gone = broadcast_if_small(materialize(ids.select(F.col(id_col).alias("__gone")).distinct()))
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["__gone"]), "left_anti")
+    gone = broadcast_if_small(materialize(
+        keys.select(F.col("key.doc_id").alias("__id"), F.col("key.text_key").alias("__key")).distinct()))
+    same = docs["doc_id"].eqNullSafe(gone["__id"]) & (F.xxhash64(docs["text"]) == gone["__key"])
+    return docs.join(gone, same, "left_anti")

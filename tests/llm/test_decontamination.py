@@ -75,3 +75,11 @@ def test_repeated_and_missing_ids_and_empty_tables(spark):
     assert [r.doc_id for r in dc.drop_contaminated(docs, bench).collect()] == [2]
     assert dc.drop_contaminated(docs, bench.limit(0)).count() == 4
     assert dc.find_contamination(docs.limit(0), bench).count() == 0
+
+
+def test_only_the_rows_with_a_passage_are_dropped(spark):
+    bench = spark.createDataFrame([("q", "a b c")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "x a b c", "", ""), (1, "clean", "", ""), (None, "a b c d", "", ""),
+                                  (None, "clean", "", ""), (None, None, "", "")], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in dc.drop_contaminated(docs, bench).collect()]
+    assert sorted(kept, key=str) == [(1, "clean"), (None, "clean"), (None, None)]

@@ -93,6 +93,14 @@ def test_empty_table_and_missing_ids(spark):
         ("7", "7"), ("7", "7"), ("None", "7"), ("None", "None")]
 
 
+def test_rows_that_repeat_or_lack_an_id_are_judged_one_by_one(spark):
+    rows = [(None, "a b c d"), (None, "a b c d"), (None, "x y z"), (None, "x y z"), (7, "a b c d"), (7, "a b c d"),
+            (7, "p q r"), (8, "p q r"), (9, None), (10, "")]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == [(7, "a b c d"), (7, "p q r"), (9, None), (None, "x y z")]
+
+
 def test_long_chain_is_one_component(spark):
     rng = random.Random(1)
     chain = [(i, i + 1) for i in range(200)] + [(500, 501), (9, 9), (None, 3)]
