@@ -39,7 +39,8 @@ def with_neighbour(records: DataFrame, splits: list[float], key: str, cols: list
     beyond = F.lead("__edge", step).over(Window.partitionBy("__key").orderBy("__b")).alias("__beyond")
     edges = edges.select("__key", "__b", beyond)
     inside = F.lead("__own", step).over(Window.partitionBy(key, "__bucket").orderBy(seq))
-    return (r.join(edges, (r[key] == edges["__key"]) & (r["__bucket"] == edges["__b"]), "left")
+    joined = r.join(edges, (r[key] == edges["__key"]) & (r["__bucket"] == edges["__b"]), "left")
+    return (history.spread(joined, splits, key, "__bucket")
             .withColumn(out, F.coalesce(inside, F.col("__beyond")))
             .drop("__key", "__b", "__bucket", "__own", "__beyond"))
 

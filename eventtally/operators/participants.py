@@ -87,7 +87,8 @@ def profile_at_command(commands: DataFrame, raw_profiles: DataFrame) -> DataFram
     # A profile that arrives with a command comes before it.
     so_far = (Window.partitionBy("sender", "bucket").orderBy("at", F.col("command").isNotNull())
               .rowsBetween(Window.unboundedPreceding, 0))
-    placed = (events.join(carried, (F.col("sender") == F.col("s")) & (F.col("bucket") == F.col("b")), "left")
+    joined = events.join(carried, (F.col("sender") == F.col("s")) & (F.col("bucket") == F.col("b")), "left")
+    placed = (history.spread(joined, splits, "sender", "bucket")
               .withColumn("newest", F.greatest(F.max("profile").over(so_far), "carried")))
     return placed.where("command is not null").select(
         "command.seq", "command.key", "sender", F.col("newest.seq").alias("profile_seq"), "newest.Menu", "newest.AmountOfMoney")

@@ -64,6 +64,19 @@ def test_running_count_share_and_average_match_brute_force(spark):
     assert avgs == {s: (t, c, t / c) for s, (_, c, _, t) in expected.items()}
 
 
+def test_tasks_hold_a_few_buckets_in_large_tables(spark):
+    """Windows get a partition per bucket where there are more buckets than shuffle partitions."""
+    df, _ = _data(spark)
+    recs = counted_records(df, "key", "value").withColumn("amount", F.col("value").cast("long"))
+    splits = history.seq_splits(recs, rows_per_bucket=10, min_buckets=1)
+    assert len(splits) - 1 > 40
+    for placed in (history.running_share(recs, splits), history.running_average(recs, splits),
+                   history.running_count(recs, splits), history.global_position(recs, splits)):
+        parts = placed.groupBy(F.spark_partition_id()).count().collect()
+        assert len(parts) > 20
+        assert max(r["count"] for r in parts) <= 100
+
+
 def test_single_bucket_gives_the_same_answer(spark):
     df, triples = _data(spark, n=120, seed=9)
     recs = counted_records(df, "key", "value")
