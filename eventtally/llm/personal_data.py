@@ -58,8 +58,8 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 CUES = {"email": r"(?i)e-?mail|contact|write|@", "ip": r"(?i)\bip\b|host|server|address",
         "card": r"(?i)card|visa|credit|payment", "phone": r"(?i)phone|tel|call|mobile|fax"}
 DATE = r"(?<![0-9])(?:(?:19|20)[0-9]{2}[-./ ][0-9]{1,2}[-./ ][0-9]{1,2}|[0-9]{1,2}[-./ ][0-9]{1,2}[-./ ](?:19|20)[0-9]{2})(?![0-9])"
-# Examples to train on, about; all candidates are scored.
-TRAINING_ROWS = 20_000
+# Examples of a task while the trees are fitted; all examples are used.
+TASK_ROWS = 50_000
 # Weight of a candidate that neither a strict span confirms nor a check refutes.
 # The higher, the rarer a loose form must be, next to confirmed spans, to be found.
 DOUBTFUL_WEIGHT = 0.1
@@ -164,7 +164,7 @@ def _added(candidates: DataFrame, strict: DataFrame, precision: float, seed: int
     forms = F.explode(F.array_compact(_by_kind(lambda k: F.array(*_loosened(k, F.col("span"))))))
     made = (strict.withColumns({"origin": F.col("span"), "span": forms, "known": F.lit(True), "refuted": F.lit(False)})
             .select("kind", "span", "before", "after", "known", "refuted", "origin"))
-    every = max(1, (candidates.count() + made.count()) // TRAINING_ROWS)
+    tasks = max(4, (candidates.count() + made.count()) // TASK_ROWS)
     features = _features()
 
     def described(rows: DataFrame) -> DataFrame:
@@ -173,11 +173,10 @@ def _added(candidates: DataFrame, strict: DataFrame, precision: float, seed: int
 
     # All forms of a span fall on the same side.
     draw = F.xxhash64("origin", F.lit(seed))
-    examples = (candidates.withColumn("origin", F.col("span")).select(*made.columns).unionByName(made)
-                .where(F.pmod(F.xxhash64("span", "before", F.lit(seed)), F.lit(every)) == 0))
+    examples = candidates.withColumn("origin", F.col("span")).select(*made.columns).unionByName(made)
     examples = materialize(described(examples).select(
         "kind", "features", F.col("known").cast("double").alias("label"), "refuted", (F.pmod(draw, F.lit(4)) == 0).alias("held_out"),
-        F.when(F.col("known") | F.col("refuted"), 1.0).otherwise(DOUBTFUL_WEIGHT).alias("weight")).coalesce(4))
+        F.when(F.col("known") | F.col("refuted"), 1.0).otherwise(DOUBTFUL_WEIGHT).alias("weight")).coalesce(tasks))
     training = examples.where("not held_out")
     if training.select("label").distinct().count() < 2:
         return candidates.limit(0)
