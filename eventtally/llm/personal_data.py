@@ -10,9 +10,10 @@ Gradient-boosted trees learn which format and context goes with personal data.
 Their examples are the candidates that a strict span confirms, and the strict
 spans rewritten into looser forms, such as ``name (at) host (dot) org`` or a
 number without its plus sign.  Candidates that fail their kind's check are
-counterexamples; the rest may be either, so they weigh less.  Each kind's
-threshold is set on spans held out from training, where the doubtful ones do not
-count.  Candidates above it that pass the check are added.
+counterexamples; the rest may be either, so they weigh less.  The trees that
+decide are fitted on every example.  Each kind's threshold is set on every
+example too, scored by trees that were fitted without it; the doubtful ones do
+not count there.  Candidates above it that pass the check are added.
 
 Everything runs as DataFrame functions.  A match's position is the length of
 what comes before it: texts are split at the matches, and running sums over the
@@ -23,8 +24,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from math import isqrt
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -60,6 +62,8 @@ CUES = {"email": r"(?i)e-?mail|contact|write|@", "ip": r"(?i)\bip\b|host|server|
 DATE = r"(?<![0-9])(?:(?:19|20)[0-9]{2}[-./ ][0-9]{1,2}[-./ ][0-9]{1,2}|[0-9]{1,2}[-./ ][0-9]{1,2}[-./ ](?:19|20)[0-9]{2})(?![0-9])"
 # Examples of a task while the trees are fitted; all examples are used.
 TASK_ROWS = 50_000
+# Parts of the examples; each is scored by trees fitted on the others.
+FOLDS = 4
 # Weight of a candidate that neither a strict span confirms nor a check refutes.
 # The higher, the rarer a loose form must be, next to confirmed spans, to be found.
 DOUBTFUL_WEIGHT = 0.1
@@ -171,20 +175,30 @@ def _added(candidates: DataFrame, strict: DataFrame, precision: float, seed: int
         rows = rows.withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in features.items()})
         return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows).drop(*features)
 
-    # All forms of a span fall on the same side.
-    draw = F.xxhash64("origin", F.lit(seed))
+    # All forms of a span fall into the same part.
+    fold = F.pmod(F.xxhash64("origin", F.lit(seed)), F.lit(FOLDS))
     examples = candidates.withColumn("origin", F.col("span")).select(*made.columns).unionByName(made)
     examples = materialize(described(examples).select(
-        "kind", "features", F.col("known").cast("double").alias("label"), "refuted", (F.pmod(draw, F.lit(4)) == 0).alias("held_out"),
+        "kind", "features", F.col("known").cast("double").alias("label"), "refuted", fold.alias("fold"),
         F.when(F.col("known") | F.col("refuted"), 1.0).otherwise(DOUBTFUL_WEIGHT).alias("weight")).coalesce(tasks))
-    training = examples.where("not held_out")
-    if training.select("label").distinct().count() < 2:
+    # Without either label in two parts, some trees would have nothing to tell apart.
+    if examples.groupBy("label").agg(F.count_distinct("fold").alias("folds")).where("folds > 1").count() < 2:
         return candidates.limit(0)
-    model = GBTClassifier(maxIter=10, maxDepth=4, minInstancesPerNode=10, weightCol="weight", seed=seed).fit(training)
+    # Spark looks for split points in about maxBins ** 2 rows, so this many bins make it read all.
+    bins = max(32, isqrt(examples.count()) + 1)
+
+    def fitted(rows: DataFrame) -> GBTClassificationModel:
+        return GBTClassifier(maxIter=10, maxDepth=4, minInstancesPerNode=10, maxBins=bins, weightCol="weight", seed=seed).fit(rows)
+
+    certain = examples.where("label = 1 or refuted")
+    unseen = reduce(DataFrame.unionByName, [
+        fitted(examples.where(F.col("fold") != k)).transform(certain.where(F.col("fold") == k))
+        for k in range(FOLDS)])
+    model = fitted(examples)
     score = F.round(vector_to_array("probability")[1], 3)
-    # At most 1001 scores a kind: of the held-out examples at or above each, how many are personal data?
+    # At most 1001 scores a kind: of the examples at or above each, how many are personal data?
     onward = Window.partitionBy("kind").orderBy(F.col("score").desc())
-    steps = (model.transform(examples.where("held_out and (label = 1 or refuted)")).groupBy("kind", score.alias("score"))
+    steps = (unseen.groupBy("kind", score.alias("score"))
              .agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("good"))
              .withColumn("share", F.sum("good").over(onward) / F.sum("n").over(onward)))
     limits = steps.groupBy("kind").agg(F.greatest(
