profile_at_command: shuffle each command once, by sender and time

Symptom: The query shuffled every command twice and read the first shuffle twice, so it moved far more data than the tables hold.
Evidence: With 2.2 million commands it wrote 158 MB of shuffle data and read 236 MB. One shuffle dropped copies by seq, the next brought each sender's records together, and a join and a group went over all of them again.
Fix: Commands go straight to the task of their sender and bucket of time, and copies are dropped there in sorted order. A small row per sender and bucket brings the newest earlier profile along instead of a join, and the profiles' JSON is parsed once. A record with more copies than a bucket has rows is still reduced before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 522 -> 418 s, shuffle 1.69 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.69 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 709 -> 75 MB; at 6 GB of input CPU 2356 -> 1224 s, shuffle 15.26 -> 5.19 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 4.16 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 608 -> 470 MB; with hot keys, at 1 GB of input CPU 597 -> 432 s, shuffle 1.65 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.69 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 742 -> 75 MB.

@@ -47,7 +47,8 @@ def seq_splits(df: DataFrame, seq: str = "seq", rows_per_bucket: int = ROWS_PER_
     the session's shuffle partitions, for parallelism) and
     ``rows / rows_per_bucket``; one number per bucket reaches the driver.  The
     quantile sketch's rank error is a quarter of a bucket, so no bucket exceeds
-    about 1.5 times its share.
+    about 1.5 times its share.  Only a record with more copies than that can fill
+    a bucket by itself; the boundary at its ``seq`` then comes more than once.
     """
     if min_buckets is None:
         min_buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -56,7 +57,7 @@ def seq_splits(df: DataFrame, seq: str = "seq", rows_per_bucket: int = ROWS_PER_
     if n <= 1:
         return [-math.inf, math.inf]
     quantiles = F.percentile_approx(F.col(seq).cast("double"), [i / n for i in range(1, n)], 4 * n)
-    inner = sorted({float(q) for q in df.agg(quantiles).first()[0] or [] if math.isfinite(q)})
+    inner = sorted(float(q) for q in df.agg(quantiles).first()[0] or [] if math.isfinite(q))
     return [-math.inf] + inner + [math.inf]
 
 
@@ -66,10 +67,11 @@ def with_bucket(df: DataFrame, splits: list[float], seq: str = "seq", out: str =
     ``seq`` is compared as a double: the conversion is monotone, so buckets
     stay ordered like ``seq`` even where doubles cannot hold every long.
     """
-    if len(splits) <= 2:
+    edges = sorted(set(splits))
+    if len(edges) <= 2:
         return df.withColumn(out, F.lit(0))
     tmp = "__seq_as_double"
-    b = Bucketizer(splits=splits, inputCol=tmp, outputCol=out)
+    b = Bucketizer(splits=edges, inputCol=tmp, outputCol=out)
     return (b.transform(df.withColumn(tmp, F.col(seq).cast("double")))
             .drop(tmp).withColumn(out, F.col(out).cast("int")))
 
@@ -85,6 +87,18 @@ def spread(df: DataFrame, splits: list[float], *by: str) -> DataFrame:
     return df.repartition(buckets, *by)
 
 
+def deal(df: DataFrame, splits: list[float], key: str) -> DataFrame:
+    """``df``, which has its ``bucket``, with all of a key's rows of one bucket in one partition.
+
+    Copies of a record meet there too.  So removing them needs no further shuffle,
+    and neither do windows and groups, as long as they go by ``key`` and ``bucket``.
+    A record with more copies than a bucket has rows is reduced before the shuffle.
+    """
+    if len(set(splits)) < len(splits):
+        df = df.distinct()
+    return spread(df.repartition(key, "bucket"), splits, key, "bucket")
+
+
 _PRECEDING = Window.unboundedPreceding
 
 

@@ -71,27 +71,29 @@ def profile_at_command(commands: DataFrame, raw_profiles: DataFrame) -> DataFram
     That is the profile with the largest seq of those that had arrived.  Commands
     and profiles are put in one order of arrival and cut into buckets of time;
     within a bucket the newest profile is carried forward, and one row per sender
-    and bucket carries it into the next buckets.
+    and bucket brings along the newest one of the buckets before.
     """
     at = F.unix_micros("recv_at")
     splits = history.seq_splits(commands.select(at.alias("at")), "at")
-    sent = counted_records(commands, "key", "value", "recv_at").select(
-        F.col("value").alias("sender"), at.alias("at"), F.struct("seq", "key").alias("command"))
+    placed = history.with_bucket(commands.select("seq", "key", F.col("value").alias("sender"), at.alias("at")), splits, "at")
+    heard = placed.where(F.col("key").isNotNull() & F.col("sender").isNotNull())
+    sent = counted_records(history.deal(heard, splits, "sender"), "key", "sender", "at", "bucket",
+                           value="sender", dealt_by=("sender", "bucket"))
     loaded = profiles.parse_profiles(distinct_records(raw_profiles, "key", "value", "recv_at"))
+    # The time is part of the profile so that both steps below read the same columns: the JSON is parsed for them once.
     known = loaded.where((F.col("status") == "ok") & F.col("Id").isNotNull()).select(
-        F.col("ChatId").cast("string").alias("sender"), at.alias("at"), F.struct("seq", "Menu", "AmountOfMoney").alias("profile"))
-    events = history.with_bucket(sent.unionByName(known, allowMissingColumns=True), splits, "at")
-    earlier = Window.partitionBy("s").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (events.groupBy(F.col("sender").alias("s"), F.col("bucket").alias("b")).agg(F.max("profile").alias("newest"))
-               .select("s", "b", F.max("newest").over(earlier).alias("carried")))
-    # A profile that arrives with a command comes before it.
-    so_far = (Window.partitionBy("sender", "bucket").orderBy("at", F.col("command").isNotNull())
-              .rowsBetween(Window.unboundedPreceding, 0))
-    joined = events.join(carried, (F.col("sender") == F.col("s")) & (F.col("bucket") == F.col("b")), "left")
-    placed = (history.spread(joined, splits, "sender", "bucket")
-              .withColumn("newest", F.greatest(F.max("profile").over(so_far), "carried")))
-    return placed.where("command is not null").select(
-        "command.seq", "command.key", "sender", F.col("newest.seq").alias("profile_seq"), "newest.Menu", "newest.AmountOfMoney")
+        F.col("ChatId").cast("string").alias("sender"), F.struct("seq", "Menu", "AmountOfMoney", at.alias("at")).alias("profile"))
+    known = history.deal(history.with_bucket(known, splits, "profile.at"), splits, "sender")
+    newest = known.groupBy("sender", "bucket").agg(F.max("profile").alias("newest"))
+    earlier = Window.partitionBy("sender").orderBy("bucket").rangeBetween(Window.unboundedPreceding, -1)
+    carried = (placed.select("sender", "bucket").distinct().unionByName(newest, allowMissingColumns=True)
+               .withColumn("profile", F.max("newest").over(earlier)).where("newest is null and profile is not null").drop("newest"))
+    # What is carried has no time here and comes first; a profile that arrives with a command comes before it.
+    events = (sent.unionByName(known.withColumn("at", F.col("profile.at")), allowMissingColumns=True)
+              .unionByName(history.deal(carried, splits, "sender"), allowMissingColumns=True))
+    so_far = Window.partitionBy("sender", "bucket").orderBy("at", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    return events.withColumn("newest", F.max("profile").over(so_far)).where("seq is not null").select(
+        "seq", "key", "sender", F.col("newest.seq").alias("profile_seq"), "newest.Menu", "newest.AmountOfMoney")
 
 
 def amount_percentiles(amounts: DataFrame, size: int = KLL_SIZE) -> DataFrame:

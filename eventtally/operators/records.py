@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def distinct_records(df: DataFrame, *cols: str) -> DataFrame:
+def distinct_records(df: DataFrame, *cols: str, dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct ``seq``, keeping ``seq`` and ``cols``.
 
     Columns are projected before deduplicating so only what the job needs is
@@ -23,12 +23,20 @@ def distinct_records(df: DataFrame, *cols: str) -> DataFrame:
     hash aggregate on all kept columns (``dropDuplicates`` would carry the
     other columns in ``first()`` buffers and fall back to a sort aggregate
     for strings).
+
+    Where rows are dealt into partitions by some of ``cols``, ``dealt_by`` names
+    these.  Copies are then dropped where they are, in the order by ``dealt_by``
+    and ``seq`` that windows over the same columns need as well.
     """
     keep = ["seq"] + [c for c in cols if c != "seq"]
-    return df.select(*keep).distinct()
+    if not dealt_by:
+        return df.select(*keep).distinct()
+    copies = Window.partitionBy(*dealt_by, *[c for c in keep if c not in dealt_by]).orderBy("seq")
+    return df.select(*keep, F.row_number().over(copies).alias("__copy")).where("__copy = 1").drop("__copy")
 
 
-def counted_records(df: DataFrame, *cols: str, key: str = "key", value: str = "value") -> DataFrame:
+def counted_records(df: DataFrame, *cols: str, key: str = "key", value: str = "value",
+                    dealt_by: tuple[str, ...] = ()) -> DataFrame:
     """Distinct records whose key and value are both non-null.
 
     The metric jobs skip a record with a null key or a null value, even when
@@ -37,7 +45,7 @@ def counted_records(df: DataFrame, *cols: str, key: str = "key", value: str = "v
     scan as a pushed filter.
     """
     kept = df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
-    return distinct_records(kept, *cols)
+    return distinct_records(kept, *cols, dealt_by=dealt_by)
 
 
 def newest_rows(df: DataFrame, keys: list[str], rank: str = "seq") -> DataFrame:

@@ -110,3 +110,13 @@ def test_global_position_matches_brute_force(spark):
     splits = history.seq_splits(recs, rows_per_bucket=17, min_buckets=2)
     got = {r["seq"]: r["position"] for r in history.global_position(recs, splits).collect()}
     assert got == {s: p for s, (_, _, p, _) in expected.items()}
+
+
+def test_very_many_copies_are_dropped_before_the_shuffle(spark):
+    records = spark.range(1000).toDF("seq").withColumn("key", F.lit("a"))
+    copied = records.unionAll(records.where("seq = 500").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(1000)))).drop("n"))
+    for rows, left in ((records.unionAll(records), 2000), (copied, 1000)):
+        splits = history.seq_splits(rows, rows_per_bucket=100)
+        placed = history.with_bucket(rows, splits)
+        assert history.deal(placed, splits, "key").count() == left
+        assert placed.agg(F.countDistinct("bucket")).first()[0] == len(set(splits)) - 1

@@ -1,5 +1,7 @@
 """Physical plans: pushdown, pruning, no Python in the hot path, no hot task."""
 
+import re
+
 import pytest
 
 from eventtally.plans import jobs
@@ -10,6 +12,22 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _first_shuffles(plan: str, scan: str) -> list[str]:
+    """For every line of the plan that has ``scan``, the first shuffle that its rows go through."""
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    lines, found = plan.splitlines(), []
+    for i, line in enumerate(lines):
+        if scan in line:
+            at = depth(line)
+            for above in reversed(lines[:i]):
+                if depth(above) < at:
+                    at = depth(above)
+                    if "Exchange" in above:
+                        found.append(above.strip(" :+-"))
+                        break
+    return found
+
+
 JVM_ONLY = ["command_share", "keyed_average", "activity_counts", "word_count", "word_count_unicode",
             "running_share", "running_count", "running_average", "metrics_report", "events_to_report",
             "profile_latest", "metric_changelog_records", "retry_duplicate_audit", "activity_distinct_users_approx"]
@@ -55,3 +73,10 @@ def test_key_variant_udf_runs_on_distinct_keys_only(spark):
 def test_latest_values_are_found_without_sorting_all_rows(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
     assert "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("name", ["profile_at_command"])
+def test_copies_are_dropped_where_the_senders_records_are(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    shuffles = _first_shuffles(plan, "PushedFilters: [IsNotNull(key), IsNotNull(value)]")
+    assert shuffles and all(re.match(r"Exchange hashpartitioning\((sender|value)#\d+, bucket#\d+,", s) for s in shuffles)
