usage_sessions: shuffle each record once and number the visits

Symptom: The query shuffled every command record three times and read the shuffled records again for each join, many times the size of the log.
Evidence: With 2.2 million records it wrote 154 MB of shuffle data and read 316 MB, in a plan with 31 shuffles and 28 sorts. Dropping copies, finding the record before and counting records each dealt the log anew.
Fix: Records go once to the task of their sender and bucket of seq, where copies are dropped and both steps work. A record's visit is the number of visits begun so far, so one small group by visit replaces the search for the next visit and the join with each sender's last record. The neighbour across a bucket's edge now comes as a row of its own, not by a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 568 -> 391 s, shuffle 1.77 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 543 -> 510 MB; at 6 GB of input CPU 2419 -> 1200 s, shuffle 19.45 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 1 GB of input CPU 598 -> 393 s, shuffle 1.77 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 577 -> 510 MB.

@@ -125,15 +125,23 @@ def _bucket_offsets(groups: DataFrame, count: str = "n") -> DataFrame:
 
 
 def running_count(records: DataFrame, splits: list[float], key: str = "key", seq: str = "seq",
-                  out: str = "running_count") -> DataFrame:
-    """Add the number of records of the same key with a seq at most this one."""
-    r = with_bucket(records, splits, seq)
-    groups = r.groupBy(key, "bucket").agg(F.count(F.lit(1)).alias("n"))
+                  out: str = "running_count", of: str | None = None, dealt: bool = False) -> DataFrame:
+    """Add the number of records of the same key with a seq at most this one.
+
+    With ``of``, a column of truth values, only records where it is true count.
+    ``dealt`` records come from :func:`deal`; they keep their bucket and place.
+    """
+    r = records if dealt else with_bucket(records, splits, seq)
+    counted = F.lit(1) if of is None else F.when(F.col(of), F.lit(1))
+    groups = r.groupBy(key, "bucket").agg(F.count(counted).alias("n"))
     offsets = _offsets(groups, [key], ["n"])
     inner = Window.partitionBy(key, "bucket").orderBy(seq)
-    return (spread(r.join(offsets, [key, "bucket"], "left"), splits, key, "bucket")
-            .withColumn(out, F.col("n_before") + F.row_number().over(inner))
-            .drop("bucket", "n_before"))
+    inside = F.row_number().over(inner) if of is None else F.count(counted).over(inner.rowsBetween(_PRECEDING, 0))
+    if dealt:  # counted first, while the rows are in order
+        return (r.withColumn(out, inside).join(offsets, [key, "bucket"], "left")
+                .withColumn(out, F.col("n_before") + F.col(out)).drop("n_before"))
+    joined = r.join(offsets, [key, "bucket"], "left")
+    return spread(joined, splits, key, "bucket").withColumn(out, F.col("n_before") + inside).drop("bucket", "n_before")
 
 
 def running_average(amounts: DataFrame, splits: list[float], key: str = "key", seq: str = "seq",

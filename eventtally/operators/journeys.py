@@ -28,21 +28,24 @@ def utc_day(ts: str) -> Column:
 
 
 def with_neighbour(records: DataFrame, splits: list[float], key: str, cols: list[str], out: str,
-                   step: int = 1, seq: str = "seq") -> DataFrame:
+                   step: int = 1, seq: str = "seq", dealt: bool = False) -> DataFrame:
     """Add ``out``, a struct of ``cols`` of the key's next record (``step=-1``: previous).
 
     It is null for the key's last (first) record.  ``seq`` must be unique.
+    ``dealt`` records come from :func:`history.deal`; they keep their bucket and place.
     """
-    r = history.with_bucket(records, splits, seq, "__bucket").withColumn("__own", F.struct(*cols))
+    bucket = "bucket" if dealt else "__bucket"
+    r = records if dealt else history.with_bucket(records, splits, seq, bucket)
+    r = r.withColumn("__own", F.struct(*cols))
     edge = (F.min_by if step > 0 else F.max_by)("__own", seq).alias("__edge")
-    edges = r.groupBy(F.col(key).alias("__key"), F.col("__bucket").alias("__b")).agg(edge)
-    beyond = F.lead("__edge", step).over(Window.partitionBy("__key").orderBy("__b")).alias("__beyond")
-    edges = edges.select("__key", "__b", beyond)
-    inside = F.lead("__own", step).over(Window.partitionBy(key, "__bucket").orderBy(seq))
-    joined = r.join(edges, (r[key] == edges["__key"]) & (r["__bucket"] == edges["__b"]), "left")
-    return (history.spread(joined, splits, key, "__bucket")
-            .withColumn(out, F.coalesce(inside, F.col("__beyond")))
-            .drop("__key", "__b", "__bucket", "__own", "__beyond"))
+    beyond = F.lead("__edge", step).over(Window.partitionBy(key).orderBy(bucket)).alias("__own")
+    edges = r.groupBy(key, bucket).agg(edge).select(key, bucket, beyond).where("__own is not null")
+    # The record beyond a bucket's edge joins its rows without a seq, after the last or before the first.
+    rows = r.unionByName(history.deal(edges, splits, key) if dealt else edges, allowMissingColumns=True)
+    order = F.asc_nulls_last(seq) if step > 0 else F.asc_nulls_first(seq)
+    return ((rows if dealt else history.spread(rows, splits, key, bucket))
+            .withColumn(out, F.lead("__own", step).over(Window.partitionBy(key, bucket).orderBy(order)))
+            .where(F.col(seq).isNotNull()).drop("__bucket", "__own"))
 
 
 def next_commands(records: DataFrame, splits: list[float]) -> DataFrame:

@@ -33,19 +33,18 @@ def usage_sessions(records: DataFrame, splits: list[float], idle_minutes: int =
 
     A record that comes ``idle_minutes`` or more after the sender's last one
     begins a visit.  Only records whose value is a chat id count, each seq once.
-    A visit is known from its first record and the first one of the next visit.
+    Each record's visit is the number of visits begun until then.
     """
     chat = records.where(F.col("key").isNotNull() & F.col("value").rlike(CHAT_ID))
-    sent = distinct_records(chat, "value", "recv_at").withColumnRenamed("value", "sender")
-    placed = with_neighbour(sent, splits, "sender", ["recv_at"], "before", step=-1)
-    placed = history.running_count(placed, splits, key="sender", out="nth")
+    placed = history.with_bucket(chat.select("seq", F.col("value").alias("sender"), "recv_at"), splits)
+    sent = distinct_records(history.deal(placed, splits, "sender"), "sender", "recv_at", "bucket", dealt_by=("sender", "bucket"))
+    sent = with_neighbour(sent, splits, "sender", ["recv_at"], "before", step=-1, dealt=True)
     idle = F.unix_micros("recv_at") - F.unix_micros("before.recv_at")
-    starts = placed.where(F.col("before").isNull() | (idle >= idle_minutes * 60_000_000))
-    starts = with_neighbour(starts, splits, "sender", ["nth", "before"], "after")
-    last = sent.groupBy(F.col("sender").alias("s")).agg(F.max("recv_at").alias("last_at"), F.count(F.lit(1)).alias("n"))
-    return starts.join(last, F.col("sender") == F.col("s")).select(
-        "sender", F.col("recv_at").alias("started_at"), F.coalesce("after.before.recv_at", "last_at").alias("ended_at"),
-        (F.coalesce(F.col("after.nth") - 1, F.col("n")) - F.col("nth") + 1).alias("commands"))
+    sent = sent.withColumn("begins", F.col("before").isNull() | (idle >= idle_minutes * 60_000_000))
+    sent = history.running_count(sent, splits, key="sender", out="visit", of="begins", dealt=True)
+    return sent.groupBy("sender", "visit").agg(
+        F.min_by("recv_at", "seq").alias("started_at"), F.max_by("recv_at", "seq").alias("ended_at"),
+        F.count(F.lit(1)).alias("commands")).drop("visit")
 
 
 def menu_funnel(records: DataFrame, steps: tuple[str, ...] = FUNNEL) -> DataFrame:
