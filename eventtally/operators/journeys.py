next_commands: shuffle each record once, to where its sender's records are

Symptom: The query shuffled every command record twice and read the first shuffle twice before it counted anything.
Evidence: With 2.2 million records it wrote 148 MB of shuffle data and read 210 MB. One shuffle dropped copies by seq, a wider one then brought each sender's records together.
Fix: Records go once to the task of their sender and bucket of seq. Copies are dropped there in sorted order, and the next command is found in the same order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 487 -> 333 s, shuffle 1.68 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 810 -> 235 MB; at 6 GB of input CPU 1746 -> 1023 s, shuffle 15.44 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 2.29 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 772 -> 403 MB; with hot keys, at 1 GB of input CPU 448 -> 302 s, shuffle 1.57 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 843 -> 235 MB.

@@ -54,8 +54,10 @@ def next_commands(records: DataFrame, splits: list[float]) -> DataFrame:
     Only records whose value is a chat id count.  ``pct`` is the share among the
     command's records that have a successor.
     """
-    sent = distinct_records(records.where(F.col("key").isNotNull() & F.col("value").rlike(CHAT_ID)), "key", "value")
-    steps = with_neighbour(sent, splits, "value", ["key"], "after").where("after is not null")
+    chat = records.where(F.col("key").isNotNull() & F.col("value").rlike(CHAT_ID)).select("seq", "key", "value")
+    dealt = history.deal(history.with_bucket(chat, splits), splits, "value")
+    sent = distinct_records(dealt, "key", "value", "bucket", dealt_by=("value", "bucket"))
+    steps = with_neighbour(sent, splits, "value", ["key"], "after", dealt=True).where("after is not null")
     counts = steps.groupBy(F.col("key").alias("command"), F.col("after.key").alias("next")).agg(F.count(F.lit(1)).alias("count"))
     totals = counts.groupBy(F.col("command").alias("c")).agg(F.sum("count").alias("total"))
     pct = F.col("count").cast("double") / F.col("total").cast("double") * F.lit(100.0)

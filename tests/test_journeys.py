@@ -21,6 +21,15 @@ def test_next_commands(spark, splits):
     assert got == {("a", "b"): (2, 2 / 3 * 100), ("a", ""): (1, 1 / 3 * 100), ("b", "a"): (1, 50.0), ("b", "c"): (1, 50.0)}
 
 
+def test_next_commands_with_a_record_that_fills_buckets(spark):
+    rows = [(s, "abc"[s % 3] * (s % 2), str(s * s % 5)) for s in range(1, 201)]
+    recs, copied = rows_with_seq(spark, rows), rows_with_seq(spark, rows + [rows[99]] * 300)
+    splits = history.seq_splits(copied, rows_per_bucket=20)
+    assert len(set(splits)) < len(splits)
+    want = sorted(map(tuple, journeys.next_commands(recs, SPLITS[0]).collect()))
+    assert want and sorted(map(tuple, journeys.next_commands(copied, splits).collect())) == want
+
+
 def changelog(spark, rows):
     return spark.createDataFrame([(s, t, k, v, BASE + dt.timedelta(days=d)) for s, t, k, v, d in rows], CHANGELOG_SCHEMA)
 

@@ -75,7 +75,7 @@ def test_latest_values_are_found_without_sorting_all_rows(spark, name):
     assert "SortAggregate" not in plan
 
 
-@pytest.mark.parametrize("name", ["profile_at_command", "usage_sessions"])
+@pytest.mark.parametrize("name", ["profile_at_command", "usage_sessions", "next_commands"])
 def test_copies_are_dropped_where_the_senders_records_are(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
     shuffles = _first_shuffles(plan, "PushedFilters: [IsNotNull(")
